@@ -198,3 +198,20 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE attrition_label = 1) AS attritio
 FROM f
 """
 )
+
+# Columns of F with their types, in table order.
+FEATURE_COLUMNS_AND_TYPES = (
+    ("EmployeeNumber", "bigint"), ("Age", "int"), ("BusinessTravel", "string"), ("DailyRate", "int"),
+    ("Department", "string"), ("DistanceFromHome", "int"), ("Education", "int"), ("EducationField", "string"),
+    ("EmployeeCount", "int"), ("EnvironmentSatisfaction", "int"), ("Gender", "string"), ("HourlyRate", "int"),
+    ("JobInvolvement", "int"), ("JobLevel", "int"), ("JobRole", "string"), ("JobSatisfaction", "int"),
+    ("MaritalStatus", "string"), ("MonthlyIncome", "int"), ("MonthlyRate", "int"), ("NumCompaniesWorked", "int"),
+    ("Over18", "string"), ("OverTime", "string"), ("PercentSalaryHike", "int"), ("PerformanceRating", "int"),
+    ("RelationshipSatisfaction", "int"), ("StandardHours", "int"), ("StockOptionLevel", "int"),
+    ("TotalWorkingYears", "int"), ("TrainingTimesLastYear", "int"), ("WorkLifeBalance", "int"),
+    ("YearsAtCompany", "int"), ("YearsInCurrentRole", "int"), ("YearsSinceLastPromotion", "int"),
+    ("YearsWithCurrManager", "int"), ("survey_Engagement", "int"), ("survey_Satisfaction", "int"),
+    ("survey_WorkLifeBalanceSurvey", "int"), ("survey_ManagerRelationship", "int"),
+    ("survey_RemoteWorkSatisfaction", "int"), ("attrition_label", "int"), ("overtime_flag", "int"),
+    ("income_yearly", "double"), ("tenure_ratio", "double"),
+)
