@@ -36,3 +36,24 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, METRICS)
+
+
+# Raw column layouts of the two inputs, in file order (name, Spark SQL type).
+HR_LAYOUT = (
+    ("EmployeeNumber", "bigint"), ("Age", "int"), ("Attrition", "string"), ("BusinessTravel", "string"),
+    ("DailyRate", "int"), ("Department", "string"), ("DistanceFromHome", "int"), ("Education", "int"),
+    ("EducationField", "string"), ("EmployeeCount", "int"), ("EnvironmentSatisfaction", "int"),
+    ("Gender", "string"), ("HourlyRate", "int"), ("JobInvolvement", "int"), ("JobLevel", "int"),
+    ("JobRole", "string"), ("JobSatisfaction", "int"), ("MaritalStatus", "string"), ("MonthlyIncome", "int"),
+    ("MonthlyRate", "int"), ("NumCompaniesWorked", "int"), ("Over18", "string"), ("OverTime", "string"),
+    ("PercentSalaryHike", "int"), ("PerformanceRating", "int"), ("RelationshipSatisfaction", "int"),
+    ("StandardHours", "int"), ("StockOptionLevel", "int"), ("TotalWorkingYears", "int"),
+    ("TrainingTimesLastYear", "int"), ("WorkLifeBalance", "int"), ("YearsAtCompany", "int"),
+    ("YearsInCurrentRole", "int"), ("YearsSinceLastPromotion", "int"), ("YearsWithCurrManager", "int"),
+)
+SURVEY_LAYOUT = (
+    ("response_id", "bigint"), ("EmployeeNumber", "bigint"), ("Engagement", "string"),
+    ("Satisfaction", "string"), ("WorkLifeBalanceSurvey", "string"), ("ManagerRelationship", "string"),
+    ("RemoteWorkSatisfaction", "string"), ("wave", "string"), ("submitted_at", "timestamp"),
+    ("received_at", "timestamp"),
+)
