@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from attriflow.operators.profile import with_scalars
+from attriflow.session import materialize
 
 
 class QualityGateError(Exception):
@@ -108,7 +109,7 @@ def quality_gate(
     for name, df in tables.items():
         rows = check_rows(df, name, key, max_missing, (domains or {}).get(name))
         checks = rows if checks is None else checks.unionByName(rows)
-    checks = checks.checkpoint(eager=True)
+    checks = materialize(checks)
     return checks.unionByName(gate_status(checks))
 
 

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attriflow.session import shared_root
+from attriflow.session import materialize
 
 BLOCK = "_block"
 
@@ -50,13 +50,12 @@ def running_totals(
     ``order`` should be unique within each group; rows that tie are summed in an
     unspecified order. Null group values form their own group.
     """
-    shared_root(df.sparkSession)
     by = list(by)
     n = _blocks(df, blocks)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in by], *order).withColumn(
         BLOCK, F.spark_partition_id()
     )
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
 
     block_totals = ranged.groupBy(*by, BLOCK).agg(*[F.sum(s).alias(f"_bt_{s}") for s in sums])
     group = [F.col(c) for c in by] or [F.lit(0)]

@@ -9,7 +9,7 @@ from attriflow import preset as P
 from attriflow.functions import band, band_order
 from attriflow.operators import profile
 from attriflow.plans.feature_table import FEATURE_TABLE_SQL, feature_table
-from attriflow.session import new_workspace
+from attriflow.session import materialize, new_workspace
 from attriflow.sources.files import export_csv
 
 SEGMENT_KPIS = (("jobrole", "JobRole"), ("department", "Department"), ("overtime", "OverTime"))
@@ -47,7 +47,7 @@ def kpi_rates(f: DataFrame, label: str = P.LABEL) -> DataFrame:
 def kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the six dashboard KPI tables, each also written as one CSV file with a header
     (``kpi=<name>/`` folders under the job's workspace)."""
-    rates = kpi_rates(feature_table(spark, data_dir)).checkpoint(eager=True)
+    rates = materialize(kpi_rates(feature_table(spark, data_dir)))
     export_csv(rates, new_workspace(spark, "kpi_tables") + "/kpi", single_file=True, partition_by=["kpi"])
     return rates
 
@@ -61,7 +61,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = feature_table(spark, data_dir).checkpoint(eager=True)
+    f = materialize(feature_table(spark, data_dir))
     return profile.describe_numeric(f)
 
 

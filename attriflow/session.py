@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_SUBDIR = "_attriflow_checkpoints"
 
@@ -27,3 +27,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{shared_root(spark)}/attriflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder under the shared checkpoint root
+    and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan only once (an
+    unpersisted ``checkpoint`` computes it twice: once to count and once to save) and
+    keeps the data columnar, so later reads prune columns and push filters down. The
+    folder is only ever read afterwards; nothing else writes there.
+    """
+    path = new_workspace(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
