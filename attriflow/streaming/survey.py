@@ -36,10 +36,12 @@ def stream_path(path: str) -> str:
 
 
 def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """The deduplicated stream of submissions from ``source`` (folder, glob or file)."""
+    """The deduplicated stream of submissions from ``source`` (folder, glob or file).
+    A landing folder may hold one subfolder per upload; files are found recursively."""
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(stream_path(source))
     )
     return raw.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["response_id"])
