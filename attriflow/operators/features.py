@@ -127,6 +127,16 @@ class Preprocessor:
     has_null: list[bool]
     pipeline: PipelineModel = field(repr=False)
 
+    @property
+    def numeric_outputs(self) -> list[str]:
+        """Columns holding the imputed, scaled numeric features after the first stage."""
+        return [f"__num_{i}" for i in range(len(self.numeric))]
+
+    @property
+    def index_outputs(self) -> list[str]:
+        """Columns holding each categorical column's slot index (past the block: none)."""
+        return [f"__idx_{i}" for i in range(len(self.categorical))]
+
     def feature_names(self) -> list[tuple[str, str, str | None]]:
         """``(feature, source_column, category)`` in vector order."""
         out = [(c, c, None) for c in self.numeric]
