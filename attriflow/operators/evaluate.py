@@ -109,9 +109,10 @@ def lagged_threshold(tt: DataFrame, by: Sequence[str] = (), default: float = 0.5
     f1 = F.lit(2.0) * p * r / (p + r + F.lit(1e-9))
     first_max = tt.groupBy(*by).agg(F.max(F.struct(f1.alias("f1"), (-F.col("t")).alias("neg_t"))).alias("b"))
     first_max = first_max.select(*by, (-F.col("b.neg_t")).alias("_t_star"))
-    if not by:
-        tt, first_max = tt.withColumn("_g", F.lit(0)), first_max.withColumn("_g", F.lit(0))
-    joined = tt.join(first_max, on=by or ["_g"], how="inner")
+    if by:
+        joined = tt.join(first_max, on=by, how="inner")
+    else:
+        joined = tt.withColumn("_t_star", first_max.select("_t_star").scalar())
     return joined.groupBy(*by).agg(
         F.coalesce(F.max(F.when(F.col("t") < F.col("_t_star"), F.col("t"))), F.lit(float(default))).alias(
             "thr_lagged"

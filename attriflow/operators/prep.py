@@ -65,6 +65,7 @@ def prefix_columns(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame
 
 def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """One row per key value (null is one value); with ``order_by`` the greatest order wins.
+    The order must be unique within a key (e.g. a file position or an id).
 
     Implemented as an aggregate so that a hot key is combined map-side instead of landing
     whole in one task, as a window partitioned by the key would.
@@ -73,11 +74,10 @@ def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str | Column] | Non
         return df.dropDuplicates([key])
     cols = [c for c in df.columns if c != key]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), order).alias("_winner"))
-        .select(key, *[F.col("_winner")[c].alias(c) for c in cols])
-    )
+    # One max_by per column: with an order that is unique within a key, every column comes
+    # from the same winning row, and columns a later step does not use are pruned from
+    # the aggregate and the scan (a single struct of all columns would defeat pruning).
+    return df.groupBy(key).agg(*[F.max_by(F.col(c), order).alias(c) for c in cols])
 
 
 def encode_label(df: DataFrame, col: str, out: str, positive: str = "Yes", drop: bool = True) -> DataFrame:

@@ -23,8 +23,9 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``."""
-    return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Attach the columns of a one-row aggregate to every row of ``df`` as scalar
+    subqueries (no join)."""
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def long_form(df: DataFrame, cols: Sequence[str], name: str = "column", value: str = "value",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from attriflow import preset as P
 from attriflow.operators import quality
+from attriflow.operators.profile import with_scalars
 from attriflow.session import new_workspace
 from attriflow.sources import inputs
 from attriflow.sources.files import write_report
@@ -26,7 +27,7 @@ def gate_report(checks: DataFrame, params: dict) -> DataFrame:
     rows = checks.where(F.col("check") != "status").agg(
         F.collect_list(F.struct("input", "check", "column", "value", "failed")).alias("checks")
     )
-    base = status.withColumn("_g", F.lit(1)).join(rows.withColumn("_g", F.lit(1)), "_g").drop("_g")
+    base = with_scalars(status, rows)
     return base.select(
         F.lit(datetime.now(timezone.utc).isoformat()).alias("timestamp"),
         F.lit(json.dumps(params["inputs"])).alias("inputs"),
