@@ -35,7 +35,8 @@ def stream_path(path: str) -> str:
     return base
 
 
-def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1,
+                delay: str = DEDUP_DELAY) -> DataFrame:
     """The deduplicated stream of submissions from ``source`` (folder, glob or file).
     A landing folder may hold one subfolder per upload; files are found recursively."""
     raw = (
@@ -44,7 +45,7 @@ def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger:
         .option("recursiveFileLookup", "true")
         .parquet(stream_path(source))
     )
-    return raw.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["response_id"])
+    return raw.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["response_id"])
 
 
 def _run(stream: DataFrame, mode: str, writer, checkpoint: str) -> None:
@@ -191,7 +192,12 @@ def utc_day(ts: str) -> Column:
 def daily_counts(subs: DataFrame, lateness_days: int = 7, key: str = P.KEY) -> DataFrame:
     """Per day of answering (UTC): submissions received at most ``lateness_days`` after
     the end of the day are accepted, the rest are dropped as late; respondents counts
-    distinct keys among accepted submissions. The state is one row per day."""
+    distinct keys among accepted submissions.
+
+    Respondents are counted from a second branch that keeps the first accepted
+    submission of each (day, key): that de-duplication state is spread over the state
+    store by key and expires with the watermark, so no day's respondents are ever held
+    in one place. The aggregate keeps three counters per day."""
     day = utc_day("submitted_at")
     deadline = (F.unix_date(day).cast("bigint") + F.lit(1 + lateness_days)) * F.lit(MICROS_PER_DAY)
     rows = subs.select(
@@ -200,10 +206,16 @@ def daily_counts(subs: DataFrame, lateness_days: int = 7, key: str = P.KEY) -> D
         F.col(key),
         F.col("received_at"),
     )
-    return rows.groupBy("day").agg(
-        F.count_if(F.col("_ok")).alias("accepted"),
-        F.count_if(~F.col("_ok")).alias("dropped_late"),
-        F.size(F.collect_set(F.when(F.col("_ok"), F.col(key)))).cast("bigint").alias("respondents"),
+    tagged = rows.select("day", "received_at", F.when(F.col("_ok"), "accepted").otherwise("late").alias("_kind"))
+    firsts = (
+        rows.where(F.col("_ok") & F.col(key).isNotNull())
+        .dropDuplicatesWithinWatermark(["day", key])
+        .select("day", "received_at", F.lit("respondent").alias("_kind"))
+    )
+    return tagged.unionByName(firsts).groupBy("day").agg(
+        F.count_if(F.col("_kind") == "accepted").alias("accepted"),
+        F.count_if(F.col("_kind") == "late").alias("dropped_late"),
+        F.count_if(F.col("_kind") == "respondent").alias("respondents"),
         F.max("received_at").alias("_last_received"),
     )
 
@@ -228,7 +240,11 @@ def ingest_daily_counts(spark: SparkSession, source: str, schema, table: str, ch
         out.coalesce(1).write.mode("overwrite").parquet(f"{table}/current")
         days.unpersist()
 
-    _run(daily_counts(submissions(spark, source, schema, max_files_per_trigger), lateness_days), "complete", write, checkpoint)
+    # Respondent de-duplication must remember a (day, key) until the day's window closes:
+    # up to ``lateness_days`` plus the day itself after its first arrival.
+    delay = f"{lateness_days + 2} days"
+    subs = submissions(spark, source, schema, max_files_per_trigger, delay=delay)
+    _run(daily_counts(subs, lateness_days), "complete", write, checkpoint)
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
