@@ -95,12 +95,18 @@ def best_model(store: DataFrame, metric: str = "roc_auc") -> DataFrame:
     return best.where(F.col("b").isNotNull()).select("b.*")
 
 
-def leaderboard(store: DataFrame) -> DataFrame:
+def leaderboard(store: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
     """Every stored model with all metrics, ranked by ROC-AUC (nulls last), then name.
+    Models missing from the store (for instance when the store file was unreadable) are
+    taken from ``fallback`` records, such as a holdout comparison's.
 
     The ranking window runs over the store, which holds one row per model."""
     from pyspark.sql import Window
 
+    if fallback is not None:
+        extra = current_records(fallback).join(store.select("model_name"), "model_name", "left_anti")
+        store = records(store).unionByName(extra)
+
     order = [F.col("roc_auc").desc_nulls_last(), F.col("model_name").asc()]
     return store.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int").alias("rank"),
