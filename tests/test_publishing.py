@@ -79,3 +79,21 @@ def test_histogram_has_every_bin(spark):
     preds = spark.createDataFrame([("A", 1.0), ("A", 0.0), ("A", 0.15)], "model_name string, proba double")
     h = {r["bin"]: r["n"] for r in R.score_histogram(preds, 10).collect()}
     assert len(h) == 10 and h[9] == 1 and h[0] == 1 and h[1] == 1 and sum(h.values()) == 3
+
+
+def test_dimension_reload_is_repeatable(spark, scratch):
+    from attriflow.plans.serving import feature_dimension, reload_dimension
+
+    f = spark.createDataFrame(
+        [(1, "Sales", 3000, 0.5), (None, "HR", 2000, 0.1), (2, None, None, None)],
+        "EmployeeNumber long, Department string, MonthlyIncome int, tenure_ratio double",
+    )
+    dim = feature_dimension(f)
+    assert dim.columns[0] == "employee_number" and len(dim.columns) == 16
+    reload_dimension(dim, f"{scratch}/dim")
+    first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/dim").collect())
+    reload_dimension(dim, f"{scratch}/dim")
+    again = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/dim").collect())
+    assert first == again and len(first) == 2
+    row = [r for r in first if r[0] == 1][0]
+    assert row[5] == 3000.0 and row[2] is None
