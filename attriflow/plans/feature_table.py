@@ -8,7 +8,6 @@ then ``attrition_label``, ``overtime_flag``, ``income_yearly`` and ``tenure_rati
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +91,7 @@ def run_metrics(f: DataFrame, outdir: str, label: str = P.LABEL) -> DataFrame:
         ),
         F.array(*[F.lit(c) for c in f.columns]).alias("columns"),
         F.lit(outdir).alias("outdir"),
-        F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp").alias(
+        F.current_timestamp().alias(
             "run_at"
         ),
     )

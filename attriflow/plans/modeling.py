@@ -8,7 +8,6 @@ categorical features are its string columns except the constant ``Over18``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +158,7 @@ def pooled_summary(scores: DataFrame) -> DataFrame:
 
 def _record(name: str, protocol: str, summary: DataFrame) -> DataFrame:
     cols = {c: F.col(c) for c in summary.columns}
-    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    now = F.current_timestamp()
     return summary.select(
         F.lit(name).alias("model_name"),
         F.lit(protocol).alias("protocol"),
@@ -242,7 +241,7 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         save_bundle(spark, fitted[short].pipeline, f"{workspace}/best_bundle", short, thr)
     store_path = f"{workspace}/metric_store"
     recs = out.select("model_name", "accuracy", "f1", "roc_auc", "pr_auc")
-    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    now = F.current_timestamp()
     recs = recs.withColumns({"protocol": F.lit("holdout"), "run_id": F.lit(None).cast("string"), "recorded_at": now})
     M.write_store(materialize(M.upsert(M.read_store(spark, store_path), recs)), store_path)
     return out

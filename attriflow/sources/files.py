@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,19 +44,39 @@ def read_table(spark: SparkSession, path: str, multiline: bool = True) -> DataFr
     return read_parquet(spark, path)
 
 
+ROW_BITS = 40
+_MAP_LIMIT = 32
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
-    """Add :data:`FILE_ORDER`, the row's (file, position) in the files it was read from.
+    """Add :data:`FILE_ORDER`, a long that orders rows as they appear in the files they
+    were read from: files in path order, rows in file order (file number * 2^40 + row).
 
     Works on a DataFrame straight from a file scan. Parquet scans expose the exact row
     index; for other formats the position within the file's partition is used (a
-    multi-line CSV file is read by one task, so that is its file order).
+    multi-line CSV file is read by one task, so that is its file order). A single long
+    keeps the per-row cost of "last row wins" aggregates low.
     """
     fields = {f.name for f in df.select("_metadata").schema[0].dataType.fields}
     if "row_index" in fields:
-        pos = F.col("_metadata.row_index")
+        row = F.col("_metadata.row_index")
     else:
-        pos = F.monotonically_increasing_id()
-    return df.withColumn(FILE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), pos.alias("row")))
+        row = F.monotonically_increasing_id()
+    # The listing spells local paths file:///x where the row metadata says file:/x.
+    files = sorted({re.sub(r"^file:///", "file:/", f) for f in df.inputFiles()})
+    path = F.regexp_replace(F.col("_metadata.file_path"), "^file:///", "file:/")
+    if len(files) <= 1:
+        return df.withColumn(FILE_ORDER, row)
+    if len(files) <= _MAP_LIMIT:
+        index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])[path]
+        return df.withColumn(FILE_ORDER, index.cast("long") * F.lit(1 << ROW_BITS) + row)
+    # Many files: number them with a table of one row per file (bounded by the listing).
+    numbering = df.sparkSession.createDataFrame(list(enumerate(files)), "_file_no long, _file_path string")
+    tagged = df.withColumn("_file_path", path).withColumn("_row", row)
+    joined = tagged.join(F.broadcast(numbering), "_file_path")
+    return joined.withColumn(FILE_ORDER, F.col("_file_no") * F.lit(1 << ROW_BITS) + F.col("_row")).drop(
+        "_file_path", "_file_no", "_row"
+    )
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -80,7 +102,7 @@ def write_report(df: DataFrame, path: str) -> None:
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a JSON report; a missing or unreadable report reads as an empty table."""
     try:
-        return spark.read.schema(schema).json(path).cache()
+        return spark.read.schema(schema).json(path)
     except Exception:
         # Any read failure means there is no report yet.
         return spark.createDataFrame([], schema)

@@ -185,3 +185,13 @@ def test_box_stats_whiskers(spark):
     r = profile.box_stats(df, ["m"], "g").first()
     assert (r["q1"], r["median"], r["q3"]) == (2.0, 3.0, 4.0)
     assert r["upper_whisker"] == 4.0 and r["lower_whisker"] == 1.0 and r["outliers"] == 1
+
+
+def test_last_row_wins_across_files(spark, scratch):
+    from attriflow.sources.files import FILE_ORDER, with_file_order
+
+    spark.createDataFrame([(1, "old"), (2, "only")], "k long, v string").coalesce(1).write.parquet(f"{scratch}/a")
+    spark.createDataFrame([(1, "new")], "k long, v string").coalesce(1).write.parquet(f"{scratch}/b")
+    df = with_file_order(spark.read.parquet(f"{scratch}/a", f"{scratch}/b"))
+    out = {r["k"]: r["v"] for r in prep.dedup_by_key(df, "k", order_by=[FILE_ORDER]).collect()}
+    assert out == {1: "new", 2: "only"}
