@@ -75,6 +75,24 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pre.pipeline.transform(train).select(P.KEY, P.LABEL, vector_to_array("features").alias("features"))
 
 
+def _memory_gb(spark: SparkSession) -> float:
+    text = spark.conf.get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / (1 << 20), "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    try:
+        return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1 << 30)
+    except ValueError:
+        return 1.0
+
+
+def fit_parallelism(spark: SparkSession, name: str, jobs: int) -> int:
+    """How many fits of ``name`` to run at once. Forests keep large per-node statistics
+    and large fitted models on the driver while they grow, so concurrent forest fits are
+    bounded by the driver's memory (one per 6 GB); other models are light."""
+    if name == "RF":
+        return max(1, min(jobs, int(_memory_gb(spark) // 6)))
+    return jobs
+
+
 def _fit(name: str, train: DataFrame, trees: int = P.FOREST_TREES_CV) -> ML.FittedModel:
     numeric, categorical = feature_lists(train)
     if name == "LogReg":
@@ -105,9 +123,8 @@ def fold_scores(train: DataFrame, name: str) -> DataFrame:
         return ML.score(fitted.pipeline, folded.where(F.col("fold") == k), [P.KEY, "fold", P.LABEL])
 
     # The fold fits are independent: submit their Spark jobs concurrently, as
-    # CrossValidator does with its parallelism setting. Forests hold large per-node
-    # statistics while they grow, so they are fitted one at a time.
-    with ThreadPoolExecutor(max_workers=1 if name == "RF" else P.FOLDS) as pool:
+    # CrossValidator does with its parallelism setting.
+    with ThreadPoolExecutor(max_workers=fit_parallelism(train.sparkSession, name, P.FOLDS)) as pool:
         parts = list(pool.map(fold, range(P.FOLDS)))
     out = parts[0]
     for p in parts[1:]:
@@ -210,14 +227,23 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = labelled(spark, data_dir)
     split = materialize(V.stratified_split(train, P.LABEL, P.KEY, P.TEST_FRACTION, P.SEED))
     fit_rows, test_rows = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    scored, fitted = None, {}
-    for order, (short, name, trees) in enumerate(HOLDOUT_MODELS):
+    def fit(item):
+        order, (short, name, trees) = item
         model = _fit(name, fit_rows, trees=trees or P.FOREST_TREES_CV)
-        fitted[short] = model
         s = ML.score(model.pipeline, test_rows, [P.KEY, P.LABEL]).select(
             F.lit(short).alias("model_name"), F.lit(order).alias("_order"), P.KEY, F.col(P.LABEL).alias("label"), "proba"
         )
-        scored = s if scored is None else scored.unionByName(s)
+        return short, model, s
+
+    # The three fits are independent; the forest is the long one, so the others run
+    # beside it when the driver has memory for it.
+    workers = len(HOLDOUT_MODELS) if _memory_gb(spark) >= 6 else 1
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        results = list(pool.map(fit, enumerate(HOLDOUT_MODELS)))
+    fitted = {short: model for short, model, _ in results}
+    scored = results[0][2]
+    for _, _, s in results[1:]:
+        scored = scored.unionByName(s)
     scored = materialize(scored)
     write_parquet(scored, f"{workspace}/test_scores")
     by = ["model_name", "_order"]
