@@ -273,3 +273,22 @@ def select_best(metrics: DataFrame, by: str = "roc_auc", order: str = "recorded_
     ranked = metrics.where(F.col(by).isNotNull())
     best = ranked.agg(F.max(F.struct(F.col(by), (-F.col(order).cast("double")).alias("_o"), F.col(name))).alias("b"))
     return best.where(F.col("b").isNotNull()).select(F.col(f"b.{name}").alias(name))
+
+
+def cv_summary(scored: DataFrame, fold: str, threshold: float = 0.5, strict: bool = False,
+               score: str = "proba", label: str = "label") -> DataFrame:
+    """Per-fold ROC-AUC and F1, then their mean and population deviation over the folds:
+    rows ``(statistic, fold, roc_auc, f1)`` with statistic 'fold', 'mean' or 'std'."""
+    tt = threshold_table(scored, by=[fold], score=score, label=label)
+    auc = roc_auc(tt, [fold])
+    f1 = point_metrics(scored, threshold, by=[fold], score=score, label=label, strict=strict).select(fold, "f1")
+    per_fold = auc.join(f1, fold)
+    folds = per_fold.select(F.lit("fold").alias("statistic"), F.col(fold).cast("int").alias("fold"), "roc_auc", "f1")
+    summary = per_fold.agg(
+        F.avg("roc_auc").alias("m_auc"), F.stddev_pop("roc_auc").alias("s_auc"),
+        F.avg("f1").alias("m_f1"), F.stddev_pop("f1").alias("s_f1"),
+    )
+    none = F.lit(None).cast("int").alias("fold")
+    mean = summary.select(F.lit("mean").alias("statistic"), none, F.col("m_auc").alias("roc_auc"), F.col("m_f1").alias("f1"))
+    std = summary.select(F.lit("std").alias("statistic"), none, F.col("s_auc").alias("roc_auc"), F.col("s_f1").alias("f1"))
+    return folds.unionByName(mean).unionByName(std)

@@ -162,3 +162,9 @@ def ensure_row_id(df: DataFrame, key: str, out: str) -> DataFrame:
         sums=["_one"],
     )
     return numbered.withColumn(out, F.col("cum__one") - 1).drop("_one", "_mono", "cum__one", "total__one")
+
+
+def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Keep rows matching a predicate given as a Column or a SQL expression (pushed down
+    to the scan when it only touches scanned columns)."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)

@@ -230,3 +230,12 @@ def answer_rates(df: DataFrame, questions: Sequence[str], label: str) -> DataFra
         F.inline(F.array(*[F.struct(F.lit(q).alias("question"), F.col(q).cast("int").alias("answer")) for q in questions])),
     )
     return long.groupBy("question", "answer").agg(*rate_aggregates(label))
+
+
+def rate_by_band(df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str], label: str) -> DataFrame:
+    """Rates per band of ``col`` (closed below, null in the top band) with the band's
+    natural ordinal; bands without rows do not appear."""
+    from attriflow.functions import band, band_order
+
+    banded = df.withColumns({"band": band(col, edges, labels), "band_order": band_order(col, edges)})
+    return banded.groupBy("band", "band_order").agg(*rate_aggregates(label))

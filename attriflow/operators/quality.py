@@ -161,3 +161,36 @@ def coverage_gaps(main: DataFrame, side: DataFrame, key: str, side_id: str) -> D
     )
     unknown = side_keys.join(main_keys, key, "left_anti").select(F.lit("unknown_employee").alias("kind"), key, "survey_rows")
     return missing.unionByName(unknown)
+
+
+def missing_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows that are null or blank text, and their fraction of all rows (0.0
+    on an empty table). NaN is a value, not missing. One aggregate for all columns."""
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(is_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(df.columns)]
+    entries = [F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("missing")) for i, c in enumerate(df.columns)]
+    long = df.agg(*aggs).select("_rows", F.inline(F.array(*entries)))
+    return long.select(
+        "column",
+        "missing",
+        F.coalesce(F.try_divide(F.col("missing").cast("double"), F.col("_rows").cast("double")), F.lit(0.0)).alias("fraction"),
+    )
+
+
+def columns_over_threshold(profile: DataFrame, max_fraction: float) -> DataFrame:
+    """Columns of a :func:`missing_profile` whose fraction is strictly above the limit."""
+    return profile.where(F.col("fraction") > F.lit(float(max_fraction)))
+
+
+def domain_check(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
+    """One row: whether ``col`` is present, whether all its non-null values are allowed,
+    and the sorted distinct values that are not. An absent column gives present=false and
+    valid=null. Distinct values are found with a grouped aggregate, not on the driver."""
+    spark = df.sparkSession
+    if col not in df.columns:
+        return spark.createDataFrame([(False, None, [])], "present boolean, valid boolean, invalid_values array<string>")
+    values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    bad = values.where(~F.col(col).isin(*allowed))
+    summary = bad.agg(F.array_sort(F.collect_list(F.col(col).cast("string"))).alias("invalid_values"))
+    return summary.select(
+        F.lit(True).alias("present"), (F.size("invalid_values") == 0).alias("valid"), "invalid_values"
+    )

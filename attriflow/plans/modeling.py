@@ -143,19 +143,7 @@ def cv_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     score = ((F.lit(4) * (F.lit(20) - F.least(F.col("TotalWorkingYears"), F.lit(20))) + F.col(P.KEY) % 10).cast("double")
              / F.lit(100.0))
     scored = rows.select((F.col(P.KEY) % 5).cast("int").alias("fold"), score.alias("proba"), F.col(P.LABEL).alias("label"))
-    auc = E.roc_auc(E.threshold_table(scored, by=["fold"]), by=["fold"])
-    f1 = E.point_metrics(scored, 0.5, by=["fold"], strict=True).select("fold", "f1")
-    per_fold = materialize(auc.join(f1, "fold"))
-    folds = per_fold.select(F.lit("fold").alias("statistic"), "fold", "roc_auc", "f1")
-    summary = per_fold.agg(
-        F.avg("roc_auc").alias("m_auc"), F.stddev_pop("roc_auc").alias("s_auc"),
-        F.avg("f1").alias("m_f1"), F.stddev_pop("f1").alias("s_f1"),
-    )
-    mean = summary.select(F.lit("mean").alias("statistic"), F.lit(None).cast("int").alias("fold"),
-                          F.col("m_auc").alias("roc_auc"), F.col("m_f1").alias("f1"))
-    std = summary.select(F.lit("std").alias("statistic"), F.lit(None).cast("int").alias("fold"),
-                         F.col("s_auc").alias("roc_auc"), F.col("s_f1").alias("f1"))
-    return folds.unionByName(mean).unionByName(std)
+    return E.cv_summary(materialize(scored, "cv_stand_in"), "fold", 0.5, strict=True)
 
 
 def mlp_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:

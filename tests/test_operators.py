@@ -195,3 +195,21 @@ def test_last_row_wins_across_files(spark, scratch):
     df = with_file_order(spark.read.parquet(f"{scratch}/a", f"{scratch}/b"))
     out = {r["k"]: r["v"] for r in prep.dedup_by_key(df, "k", order_by=[FILE_ORDER]).collect()}
     assert out == {1: "new", 2: "only"}
+
+
+def test_profile_and_domain_operators(spark):
+    df = spark.createDataFrame([("Yes", " "), ("No", "a"), ("yes", None), (None, "b")], "Attrition string, t string")
+    prof = {r["column"]: r for r in quality.missing_profile(df).collect()}
+    assert prof["t"]["missing"] == 2 and prof["t"]["fraction"] == 0.5 and prof["Attrition"]["missing"] == 1
+    assert [r["column"] for r in quality.columns_over_threshold(quality.missing_profile(df), 0.25).collect()] == ["t"]
+    d = quality.domain_check(df, "Attrition", ["Yes", "No"]).first()
+    assert d["present"] and d["valid"] is False and d["invalid_values"] == ["yes"]
+    assert quality.domain_check(df, "Missing", ["Yes"]).first()["valid"] is None
+    assert prep.filter_rows(df, "Attrition = 'Yes'").count() == 1
+
+
+def test_cv_summary(spark):
+    rows = [(0, 0.9, 1), (0, 0.1, 0), (0, 0.8, 1), (0, 0.2, 0), (1, 0.5, 1), (1, 0.5, 0)]
+    out = {(r["statistic"], r["fold"]): r for r in E.cv_summary(spark.createDataFrame(rows, "fold int, proba double, label int"), "fold").collect()}
+    assert out[("fold", 0)]["roc_auc"] == 1.0 and out[("fold", 1)]["roc_auc"] == 0.5
+    assert out[("mean", None)]["roc_auc"] == 0.75 and out[("std", None)]["roc_auc"] == 0.25
