@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from attriflow import preset as P
 from attriflow.operators import evaluate as E
 from attriflow.plans.feature_table import FEATURE_TABLE_SQL, feature_table
+from attriflow.session import materialize
 from attriflow.sources import inputs
 
 RUN = ["run_id"]
@@ -78,7 +79,8 @@ def threshold_for_recall(spark: SparkSession, data_dir: str, target: float = P.R
 
 def summarize_scores(tt: DataFrame, by: list[str]) -> DataFrame:
     """ROC-AUC, average precision, best F1 with its threshold and the lagged threshold, per
-    group, all from one threshold table."""
+    group, all from one threshold table (written once, then read by the four metrics)."""
+    tt = materialize(tt, "threshold_table")
     best = E.best_f1(tt, by).select(*by, F.col("best_f1").alias("f1_opt"), F.col("threshold").alias("thr_opt"))
     out = E.roc_auc(tt, by).join(E.average_precision(tt, by), by)
     out = out.join(best, by).join(E.lagged_threshold(tt, by), by)
@@ -93,12 +95,10 @@ def summarize_scores(tt: DataFrame, by: list[str]) -> DataFrame:
 
 
 def score_summary_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scored_runs(spark, data_dir)
-    tt = E.threshold_table(scored, by=RUN)
-    models = scored.groupBy("run_id").agg(F.first("model_name").alias("model_name"))
-    return summarize_scores(tt, RUN).join(models, "run_id").select(
-        "run_id", "model_name", "roc_auc", "pr_auc", "f1_opt", "thr_opt", "thr_lagged"
-    )
+    # A run belongs to one model, so the model name rides along as a group column.
+    by = ["run_id", "model_name"]
+    tt = E.threshold_table(scored_runs(spark, data_dir), by=by)
+    return summarize_scores(tt, by).select("run_id", "model_name", "roc_auc", "pr_auc", "f1_opt", "thr_opt", "thr_lagged")
 
 
 def approx_roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
