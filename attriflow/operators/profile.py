@@ -91,35 +91,25 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """count, mean, sample deviation (null below two values), min, exact interpolated
     quartiles and max per numeric column; nulls ignored.
 
-    Moments come from one aggregate over the wide table; quartiles from per-value counts
-    ranked with balanced running totals, so no column's values are held in memory."""
+    The table is turned into long form ``(column, value)``: moments are one grouped
+    aggregate over it, and quartiles come from per-value counts ranked with balanced
+    running totals, so no column's values are ever held in memory together."""
     cols = list(cols or numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.avg(v).alias(f"a{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"c{i}").alias("count"),
-            F.col(f"a{i}").alias("mean"),
-            F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    moments = wide.select(F.inline(F.array(*entries)))
-    quartiles = exact_quantiles(long_form(df, cols), "value", [0.25, 0.5, 0.75], by=["column"], names=["q25", "q50", "q75"])
-    out = moments.join(quartiles.drop("n"), "column", "left")
-    return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    long = long_form(df, cols)
+    moments = long.groupBy("column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("_std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    quartiles = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column"], names=["q25", "q50", "q75"])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    out = names.join(moments, "column", "left").join(quartiles.drop("n"), "column", "left")
+    return out.select(
+        "column", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", F.when(F.col("count") >= 2, F.col("_std")).alias("std"),
+        "min", "q25", "q50", "q75", "max",
+    )
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str] | None = None, probs=(0.25, 0.5, 0.75),
@@ -146,28 +136,39 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str] | None = None, probs=(0.
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, long form ``(x, y, r)``, over rows where both are
     non-null; null with fewer than two such rows or a constant column. Each unordered pair
-    is computed once (so r(x, y) = r(y, x) exactly); the diagonal is 1.0 unless null."""
+    is computed once (so r(x, y) = r(y, x) exactly); the diagonal is 1.0 unless null.
+
+    Every row contributes one (pair, x, y) entry per unordered pair and a grouped
+    aggregate keeps four co-moment statistics per pair: a few compact aggregates instead
+    of one very wide one, combined map-side."""
     cols = list(cols)
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        ok = (F.col(f"n_{i}_{j}") >= 2) & (F.col(f"sxx_{i}_{j}") > 0) & (F.col(f"syy_{i}_{j}") > 0)
-        r = F.lit(1.0) if i == j else F.col(f"sxy_{i}_{j}") / F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        r = F.when(ok, r)
-        entries.append(F.struct(F.lit(cols[i]).alias("x"), F.lit(cols[j]).alias("y"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("x"), F.lit(cols[i]).alias("y"), r.alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    entries = [
+        F.struct(
+            F.lit(i).alias("i"), F.lit(j).alias("j"),
+            F.col(cols[i]).cast("double").alias("vx"), F.col(cols[j]).cast("double").alias("vy"),
+        )
+        for i, j in pairs
+    ]
+    stats = df.select(F.inline(F.array(*entries))).groupBy("i", "j").agg(
+        F.regr_count("vy", "vx").alias("n"),
+        F.regr_sxx("vy", "vx").alias("sxx"),
+        F.regr_syy("vy", "vx").alias("syy"),
+        F.regr_sxy("vy", "vx").alias("sxy"),
+    )
+    grid = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    stats = grid.join(stats, ["i", "j"], "left")
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = F.array(
+        F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+        F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
+    )
+    oriented = stats.select(r.alias("r"), F.explode(F.array_distinct(both)).alias("p"))
+    return oriented.select(
+        F.element_at(names, F.col("p.a") + 1).alias("x"), F.element_at(names, F.col("p.b") + 1).alias("y"), "r"
+    )
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:

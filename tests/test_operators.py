@@ -213,3 +213,11 @@ def test_cv_summary(spark):
     out = {(r["statistic"], r["fold"]): r for r in E.cv_summary(spark.createDataFrame(rows, "fold int, proba double, label int"), "fold").collect()}
     assert out[("fold", 0)]["roc_auc"] == 1.0 and out[("fold", 1)]["roc_auc"] == 0.5
     assert out[("mean", None)]["roc_auc"] == 0.75 and out[("std", None)]["roc_auc"] == 0.25
+
+
+def test_profiles_of_an_empty_table_keep_every_column(spark):
+    empty = spark.createDataFrame([], "a int, b double")
+    d = {r["column"]: r for r in profile.describe_numeric(empty).collect()}
+    assert set(d) == {"a", "b"} and d["a"]["count"] == 0 and d["a"]["mean"] is None
+    r = profile.correlation_matrix(empty, ["a", "b"]).collect()
+    assert len(r) == 4 and all(x["r"] is None for x in r)
