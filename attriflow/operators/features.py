@@ -162,18 +162,23 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     training values, plus a slot for null when training rows have nulls; unseen values
     encode as all zeros)."""
     numeric, categorical = list(numeric), list(categorical)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(numeric):
-        v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}"), F.count(v).alias(f"k{i}")]
-    stats = train.agg(*aggs).first()
-    n = stats["_n"]
     impute, scale = [], []
-    for i in range(len(numeric)):
-        mean, sd, k = stats[f"m{i}"], stats[f"s{i}"], stats[f"k{i}"]
-        impute.append(mean)
-        s = sd * math.sqrt(k / n) if (sd is not None and n) else None
-        scale.append(s if s else 1.0)
+    if numeric:
+        # Long form (column, value) and one grouped aggregate: compact and combined map-side.
+        entries = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(numeric)]
+        stats = (
+            train.select(F.inline(F.array(*entries)))
+            .groupBy("i")
+            .agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"), F.count("v").alias("k"), F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        by_col = {r["i"]: r for r in stats}
+        for i in range(len(numeric)):
+            r = by_col.get(i)
+            mean, sd, k, n = (r["m"], r["s"], r["k"], r["n"]) if r else (None, None, 0, 0)
+            impute.append(mean)
+            s = sd * math.sqrt(k / n) if (sd is not None and n) else None
+            scale.append(s if s else 1.0)
 
     vocabulary, has_null = [], []
     if categorical:
