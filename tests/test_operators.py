@@ -13,6 +13,7 @@ from attriflow.operators.ranking import exact_quantiles, running_totals
 
 
 def test_parse_int_reads_plain_numbers_only(spark):
+    # Made-up answer texts for the test, junk included on purpose.
     rows = [("4",), ("3.7",), ("abc",), (" 4 ",), ("4d",), ("-1",), ("",), (None,), ("\t4",), ("5 - very good",), ("6",)]
     df = spark.createDataFrame(rows, "v string")
     got = [r[0] for r in df.select(parse_int("v")).collect()]
