@@ -241,7 +241,8 @@ def binned_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = 1 << 1
                    score: str = "proba", label: str = "label") -> DataFrame:
     """ROC-AUC from scores in [0, 1] binned into ``bins`` equal-width bins, pairs in the same
     bin counting one half. The bin table has at most ``bins`` rows per group, so the
-    running sums over it are bounded whatever the input size. Also returns exact ``rows``."""
+    running sums over it are bounded whatever the input size. Also returns exact ``rows``
+    and ``max_error``, a bound on the distance to the exact ROC-AUC."""
     b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
     per_bin = scored.groupBy(*by, b.alias("bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
@@ -259,12 +260,12 @@ def binned_roc_auc(scored: DataFrame, by: Sequence[str] = (), bins: int = 1 << 1
         F.sum("pos").over(whole).alias("P"),
         F.sum("neg").over(whole).alias("N"),
     )
+    pairs = F.first(_d("P")) * F.first(_d("N"))
     return with_above.groupBy(*by).agg(
         (F.first("P") + F.first("N")).alias("rows"),
-        F.try_divide(
-            F.sum(_d("neg") * (_d("pos_above") + _d("pos") / F.lit(2.0))),
-            F.first(_d("P")) * F.first(_d("N")),
-        ).alias("roc_auc_approx"),
+        F.try_divide(F.sum(_d("neg") * (_d("pos_above") + _d("pos") / F.lit(2.0))), pairs).alias("roc_auc_approx"),
+        # Only positive-negative pairs sharing a bin are uncertain, each by one half.
+        F.try_divide(F.sum(_d("pos") * _d("neg")), F.lit(2.0) * pairs).alias("max_error"),
     )
 
 

@@ -101,8 +101,22 @@ def score_summary_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_scores(tt, by).select("run_id", "model_name", "roc_auc", "pr_auc", "f1_opt", "thr_opt", "thr_lagged")
 
 
-def approx_roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.binned_roc_auc(scored_runs(spark, data_dir), by=RUN).select("run_id", "rows", "roc_auc_approx")
+def approx_roc_auc_by_run(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
+    """Binned ROC-AUC per run. Runs whose error bound exceeds ``tolerance`` (scores bunched
+    into few bins) are computed exactly instead, so every value is within the tolerance."""
+    scored = scored_runs(spark, data_dir)
+    approx = materialize(E.binned_roc_auc(scored, by=RUN), "binned_auc")
+    loose = approx.where(F.col("max_error") > F.lit(tolerance)).select("run_id")
+    if loose.isEmpty():
+        return approx.select("run_id", "rows", "roc_auc_approx")
+    exact = E.roc_auc(E.threshold_table(scored.join(loose, "run_id", "left_semi"), by=RUN), RUN)
+    return approx.join(exact, "run_id", "left").select(
+        "run_id",
+        "rows",
+        F.when(F.col("max_error") > F.lit(tolerance), F.col("roc_auc")).otherwise(F.col("roc_auc_approx")).alias(
+            "roc_auc_approx"
+        ),
+    )
 
 
 # Reference SQL shared by the per-run metrics: labelled scores and the threshold table.

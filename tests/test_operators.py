@@ -222,3 +222,12 @@ def test_profiles_of_an_empty_table_keep_every_column(spark):
     assert set(d) == {"a", "b"} and d["a"]["count"] == 0 and d["a"]["mean"] is None
     r = profile.correlation_matrix(empty, ["a", "b"]).collect()
     assert len(r) == 4 and all(x["r"] is None for x in r)
+
+
+def test_binned_auc_reports_its_error_bound(spark):
+    # All scores in one bin: the estimate is 0.5 and the bound says so.
+    rows = [("r", 0.5 + k * 1e-9, k % 2) for k in range(100)]
+    df = spark.createDataFrame(rows, "run string, proba double, label int")
+    approx = E.binned_roc_auc(df, by=["run"]).first()
+    exact = E.roc_auc(E.threshold_table(df, by=["run"]), ["run"]).first()["roc_auc"]
+    assert approx["roc_auc_approx"] == 0.5 and abs(exact - 0.5) <= approx["max_error"] + 1e-12
