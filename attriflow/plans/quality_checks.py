@@ -194,3 +194,7 @@ WHERE EmployeeNumber NOT IN (SELECT EmployeeNumber FROM sk)
 UNION ALL
 SELECT 'unknown_employee', EmployeeNumber, n FROM sk WHERE EmployeeNumber NOT IN (SELECT EmployeeNumber FROM hk)
 """
+
+
+if __name__ == "__main__":
+    sys.exit(main())
