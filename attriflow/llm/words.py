@@ -69,11 +69,13 @@ def folded(text: str | None) -> bytes:
 
 
 def word_spans(data: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of the words in an array of bytes."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = members[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[0::2], edges[1::2]
+    """Start and end offsets of the words in an array of bytes: the longest runs of bytes
+    with the same non-zero class in ``members``."""
+    kinds = np.zeros(len(data) + 2, members.dtype)
+    kinds[1:-1] = members[data]
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1])
+    inside = np.flatnonzero(kinds[1:][edges])
+    return edges[inside], edges[inside + 1] if len(inside) else edges[:0]
 
 
 def word_hashes(text: str | None, members: np.ndarray = SPACED) -> np.ndarray:
