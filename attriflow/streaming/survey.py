@@ -6,9 +6,10 @@ folder, and writes through ``foreachBatch`` with the micro-batch id as a partiti
 is overwritten, so a batch replayed after a failure replaces its own output instead of
 adding to it. A stopped job restarts from its checkpoint without loss or double counting.
 
-Repeated deliveries of a submission are identical rows that follow the original, so
-they are removed with ``dropDuplicatesWithinWatermark`` on ``response_id``; the watermark
-on ``received_at`` lets that state expire instead of growing with the data.
+Repeated deliveries of a submission are identical rows. They are removed by ``response_id``
+without a watermark, because files can be read in any order and a watermark would drop
+whatever lies behind the newest row. The ids seen so far are state that grows with the
+submissions; it is kept on disk (RocksDB) and spread over the executors.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from attriflow import preset as P
 from attriflow.functions import parse_int, trim_spaces
 
-DEDUP_DELAY = "1 hour"
 BATCH = "batch_id"
+FILES_PER_BATCH = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_path(path: str) -> str:
@@ -35,8 +38,7 @@ def stream_path(path: str) -> str:
     return base
 
 
-def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1,
-                delay: str = DEDUP_DELAY) -> DataFrame:
+def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The deduplicated stream of submissions from ``source`` (folder, glob or file).
     A landing folder may hold one subfolder per upload; files are found recursively."""
     raw = (
@@ -45,18 +47,24 @@ def submissions(spark: SparkSession, source: str, schema, max_files_per_trigger:
         .option("recursiveFileLookup", "true")
         .parquet(stream_path(source))
     )
-    return raw.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["response_id"])
+    return raw.dropDuplicates(["response_id"])
 
 
 def _run(stream: DataFrame, mode: str, writer, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -103,7 +111,7 @@ def latest_per_employee(subs: DataFrame, key: str = P.KEY) -> DataFrame:
 
 
 def ingest_current_answers(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Run the ingestion until the available files are processed. Each micro-batch's
     updated employees go to the table's change log under that batch's id."""
     stream = latest_per_employee(submissions(spark, source, schema, max_files_per_trigger))
@@ -157,7 +165,7 @@ def validated(subs: DataFrame, key: str = P.KEY) -> DataFrame:
 
 
 def ingest_validated(spark: SparkSession, source: str, schema, clean: str, quarantine: str, checkpoint: str,
-                     max_files_per_trigger: int = 1) -> None:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Append valid submissions to ``clean`` and rejected ones, with their reason, to
     ``quarantine``; each micro-batch writes its own partition of both tables."""
 
@@ -196,8 +204,8 @@ def daily_counts(subs: DataFrame, lateness_days: int = 7, key: str = P.KEY) -> D
 
     Respondents are counted from a second branch that keeps the first accepted
     submission of each (day, key): that de-duplication state is spread over the state
-    store by key and expires with the watermark, so no day's respondents are ever held
-    in one place. The aggregate keeps three counters per day."""
+    store by key, so no day's respondents are ever held in one place. The aggregate keeps
+    three counters per day."""
     day = utc_day("submitted_at")
     deadline = (F.unix_date(day).cast("bigint") + F.lit(1 + lateness_days)) * F.lit(MICROS_PER_DAY)
     rows = subs.select(
@@ -209,7 +217,7 @@ def daily_counts(subs: DataFrame, lateness_days: int = 7, key: str = P.KEY) -> D
     tagged = rows.select("day", "received_at", F.when(F.col("_ok"), "accepted").otherwise("late").alias("_kind"))
     firsts = (
         rows.where(F.col("_ok") & F.col(key).isNotNull())
-        .dropDuplicatesWithinWatermark(["day", key])
+        .dropDuplicates(["day", key])
         .select("day", "received_at", F.lit("respondent").alias("_kind"))
     )
     return tagged.unionByName(firsts).groupBy("day").agg(
@@ -221,7 +229,7 @@ def daily_counts(subs: DataFrame, lateness_days: int = 7, key: str = P.KEY) -> D
 
 
 def ingest_daily_counts(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
-                        lateness_days: int = 7, max_files_per_trigger: int = 1) -> None:
+                        lateness_days: int = 7, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Maintain the per-day counts. After each micro-batch, days whose lateness window
     has passed (relative to the latest arrival seen) are written to ``<table>/closed``
     (rewritten if a late, dropped submission changes them), and the full current counts
@@ -240,10 +248,7 @@ def ingest_daily_counts(spark: SparkSession, source: str, schema, table: str, ch
         out.coalesce(1).write.mode("overwrite").parquet(f"{table}/current")
         days.unpersist()
 
-    # Respondent de-duplication must remember a (day, key) until the day's window closes:
-    # up to ``lateness_days`` plus the day itself after its first arrival.
-    delay = f"{lateness_days + 2} days"
-    subs = submissions(spark, source, schema, max_files_per_trigger, delay=delay)
+    subs = submissions(spark, source, schema, max_files_per_trigger)
     _run(daily_counts(subs, lateness_days), "complete", write, checkpoint)
 
 

@@ -70,3 +70,20 @@ def test_daily_counts_apply_the_lateness_window(spark, scratch):
     assert days["2026-02-02"] == (1, 1, 1)
     assert days["2026-02-03"] == (3, 0, 2)
     assert days["2026-05-04"] == (1, 0, 1)
+
+
+def _streamed(spark, source, out):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    S.ingest_current_answers(spark, source, schema, f"{out}/current", f"{out}/ck1", 2)
+    S.ingest_validated(spark, source, schema, f"{out}/clean", f"{out}/q", f"{out}/ck2", 2)
+    S.ingest_daily_counts(spark, source, schema, f"{out}/daily", f"{out}/ck3", max_files_per_trigger=2)
+    tables = S.current_answers(spark, f"{out}/current"), S.validation_results(spark, f"{out}/clean", f"{out}/q"), S.read_daily_counts(spark, f"{out}/daily")
+    return [sorted(map(str, t.collect())) for t in tables]
+
+
+def test_results_do_not_depend_on_the_order_of_files(spark, scratch):
+    rows = FIRST + SECOND
+    _write(spark, rows, f"{scratch}/one", "all")
+    for i, row in enumerate(sorted(rows, key=lambda r: r[-1], reverse=True)):
+        _write(spark, [row], f"{scratch}/newest_first", f"part{i}")
+    assert _streamed(spark, f"{scratch}/one", f"{scratch}/a") == _streamed(spark, f"{scratch}/newest_first", f"{scratch}/b")
