@@ -86,8 +86,8 @@ def holdout_flag(df: DataFrame, key: str, fraction: float, seed: int, out: str =
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
-    """``(label, n_class, weight)`` with weight = n / (classes * n_class); the window runs
-    over the per-class rows only."""
+    """``(label, n_class, weight)`` with weight = n / (2 * n_class): both classes of a binary
+    label count, also when the rows hold only one. The window runs over the per-class rows."""
     from pyspark.sql import Window
 
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_class"))
@@ -95,7 +95,7 @@ def balanced_weights(df: DataFrame, label: str) -> DataFrame:
     return counts.select(
         label,
         "n_class",
-        (F.sum("n_class").over(w).cast("double") / (F.count(F.lit(1)).over(w) * F.col("n_class"))).alias("weight"),
+        (F.sum("n_class").over(w).cast("double") / (2 * F.col("n_class"))).alias("weight"),
     )
 
 

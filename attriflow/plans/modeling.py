@@ -93,12 +93,12 @@ def fit_parallelism(spark: SparkSession, name: str, jobs: int) -> int:
     return jobs
 
 
-def _fit(name: str, train: DataFrame, trees: int = P.FOREST_TREES_CV) -> ML.FittedModel:
+def _fit(name: str, train: DataFrame, trees: int = P.FOREST_TREES_CV, forest_rows: int | None = None) -> ML.FittedModel:
     numeric, categorical = feature_lists(train)
     if name == "LogReg":
         return ML.fit_logistic(train, P.LABEL, numeric, categorical, C=P.LOGISTIC_C)
     if name == "RF":
-        return ML.fit_forest(train, P.LABEL, numeric, categorical, trees=trees, seed=P.SEED)
+        return ML.fit_forest(train, P.LABEL, numeric, categorical, trees=trees, seed=P.SEED, max_rows=forest_rows)
     if name == "MLP":
         return ML.fit_mlp(train, P.LABEL, P.KEY, numeric, categorical, hidden=P.MLP_HIDDEN,
                           max_epochs=P.MLP_MAX_EPOCHS, seed=P.SEED)
@@ -119,8 +119,9 @@ def fold_scores(train: DataFrame, name: str) -> DataFrame:
     folded = materialize(V.stratified_folds(train, P.LABEL, P.KEY, P.FOLDS, P.SEED))
 
     def fold(k: int) -> DataFrame:
-        fitted = _fit(name, folded.where(F.col("fold") != k))
-        return ML.score(fitted.pipeline, folded.where(F.col("fold") == k), [P.KEY, "fold", P.LABEL])
+        fitted = _fit(name, folded.where(F.col("fold") != k), forest_rows=P.FOREST_CV_ROWS)
+        # Written right away, so that no later job carries this fold's model.
+        return materialize(ML.score(fitted.pipeline, folded.where(F.col("fold") == k), [P.KEY, "fold", P.LABEL]), "fold_scores")
 
     # The fold fits are independent: submit their Spark jobs concurrently, as
     # CrossValidator does with its parallelism setting.
@@ -129,7 +130,7 @@ def fold_scores(train: DataFrame, name: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return materialize(out, "fold_scores")
+    return out
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,7 @@ def train_cv(spark: SparkSession, data_dir: str, name: str, workspace: str) -> D
     write_parquet(E.roc_curve(tt, by=["model_name"]), f"{workspace}/roc_curve")
     write_parquet(E.pr_curve(tt, by=["model_name"]), f"{workspace}/pr_curve")
     thr = summary.first()["thr_opt"]
-    fitted = _fit(name, train)
+    fitted = _fit(name, train, forest_rows=P.FOREST_CV_ROWS)
     save_bundle(spark, fitted.pipeline, f"{workspace}/bundle_{name}", name, thr)
     store_path = f"{workspace}/metric_store"
     store = M.upsert(M.read_store(spark, store_path), _record(name, "cv", summary))
@@ -346,7 +347,7 @@ def top_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 BALANCED_CLASS_WEIGHTS_SQL = FEATURE_TABLE_SQL + """
 SELECT attrition_label, count(*) AS n_class,
-       sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
+       sum(count(*)) OVER () / (2 * count(*)) AS weight
 FROM f WHERE attrition_label IS NOT NULL GROUP BY attrition_label
 """
 

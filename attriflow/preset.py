@@ -82,6 +82,8 @@ SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 LOGISTIC_C = 1.0
+# Labelled rows that a cross-validated forest learns from, at most (each fold and the refit).
+FOREST_CV_ROWS = 2500
 FOREST_TREES_CV = 300
 FOREST_TREES_HOLDOUT = 400
 MLP_HIDDEN = (64, 32)
