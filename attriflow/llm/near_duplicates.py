@@ -11,7 +11,7 @@ sets.
 A bucket of m documents is never expanded into its m^2 pairs. Its members are first
 compared with the one that shares most buckets with others, which settles groups of copies
 in m comparisons. Only buckets that still hold unconnected documents are searched further,
-in blocks of bounded size, and only for pairs whose signatures leave a link possible.
+in blocks of bounded size, and yield only the links that connect something new.
 """
 
 from __future__ import annotations
@@ -31,10 +31,9 @@ from attriflow.session import materialize
 # 24 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 3 in a million.
 BANDS = 24
 ROWS = 4
-BLOCK = 1000
-# Share of equal coordinates below which a link is ruled out: four and a half standard
-# deviations under the threshold.
-SLACK = 4.5
+# What one group of the search within buckets holds at most, twice.
+BLOCK_ROWS = 1000
+BLOCK_SHINGLES = 2_000_000
 
 
 def _second_permutation(x: np.ndarray) -> np.ndarray:
@@ -86,26 +85,24 @@ def list_column(lists: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def _sketches(df: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """Per row: id, number of shingles, the set's name, its band keys and coordinate bytes."""
+    """Per row: id, number of shingles, the set's name and its band keys."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(0, np.int64)
         for batch in batches:
-            counts, names, keys, tags = [], [], [], []
+            counts, names, keys = [], [], []
             for text in batch.column(1):
                 values = shingle_set(text.as_py(), size)
                 counts.append(len(values))
-                coordinates = signature(values, bands * rows) if len(values) else None
                 names.append(set_key(values) if len(values) else None)
-                keys.append(band_keys(coordinates, rows) if len(values) else nothing)
-                tags.append(coordinates.astype(np.uint8).tobytes() if len(values) else None)
+                keys.append(band_keys(signature(values, bands * rows), rows) if len(values) else nothing)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.binary()), list_column(keys, pa.int64()), pa.array(tags, pa.binary())],
-                ["id", "n_shingles", "node", "bands", "tag"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.binary()), list_column(keys, pa.int64())],
+                ["id", "n_shingles", "node", "bands"],
             )
 
     kind = df.schema["id"].dataType.simpleString()
-    return df.mapInArrow(sketch, f"id {kind}, n_shingles long, node binary, bands array<long>, tag binary")
+    return df.mapInArrow(sketch, f"id {kind}, n_shingles long, node binary, bands array<long>")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -134,37 +131,51 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
     return both.mapInArrow(compare, "a binary, b binary")
 
 
-def _open_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """Pairs of unconnected members of a bucket whose signatures leave a link possible.
-    ``rest`` holds ``band``, ``node``, ``component``, ``tag`` and the bucket's ``size``.
-    Large buckets are cut into blocks, and each pair of blocks is one group."""
-    p = percent / 100
-    dealt = rest.withColumn("blocks", F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")).withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    )
+def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``node`` with its shingle hashes as bytes."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), size) for text in batch.column(1)]
+            own = pa.array([set_key(x) == node.as_py() for x, node in zip(sets, batch.column(0))], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "hashes"]).filter(own)
+
+    return nodes.join(texts, "id").select("node", "text").mapInArrow(build, "node binary, hashes binary").dropDuplicates(["node"])
+
+
+def _links_within(rest: DataFrame, percent: int) -> DataFrame:
+    """Links that join unconnected members of a bucket: enough of them to connect whatever is
+    similar, never all pairs. ``rest`` holds ``band``, ``node``, ``component``, ``hashes`` and
+    the bucket's number of ``blocks``. Each pair of blocks is one group."""
+    dealt = rest.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        tags = np.frombuffer(b"".join(group["tag"]), np.uint8).reshape(len(group), -1)
-        length = tags.shape[1]
-        least = length * (p - SLACK * (p * (1 - p) / length) ** 0.5)
-        part, blocks = pd.factorize(group["component"])[0], group["own"].to_numpy()
-        apart = group["low"].iat[0] != group["high"].iat[0]
-        found_a, found_b = [], []
-        for i in range(len(group) - 1):
-            others = part[i + 1 :] != part[i]
-            if apart:
-                others &= blocks[i + 1 :] != blocks[i]
-            others = np.flatnonzero(others) + i + 1
-            near = others[(tags[others] == tags[i]).sum(axis=1) >= least]
-            found_a += [i] * len(near)
-            found_b += near.tolist()
+        sets = [np.frombuffer(x, np.uint64) for x in group["hashes"]]
+        sizes = np.array([len(x) for x in sets])
+        # For each distinct hash the documents that hold it, one after the other.
+        _, hashes = np.unique(np.concatenate(sets), return_inverse=True)
+        holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(hashes, kind="stable")]
+        ends = np.cumsum(np.bincount(hashes))
+        starts = np.concatenate(([0], ends[:-1]))
+        part = pd.factorize(group["component"])[0]
+        found, at = [], 0
+        for i, size in enumerate(sizes):
+            mine = hashes[at : at + size]
+            at += size
+            counts = ends[mine] - starts[mine]
+            places = np.arange(counts.sum()) + np.repeat(starts[mine] - np.cumsum(counts) + counts, counts)
+            common = np.bincount(holders[places], minlength=len(sets))
+            linked = np.flatnonzero((100 * common >= percent * (sizes + size - common)) & (part != part[i]))
+            for j in linked:
+                if part[j] != part[i]:
+                    found.append((i, j))
+                    part[part == part[j]] = part[i]
         names = group["node"].to_numpy()
-        return pd.DataFrame({"a": names[found_a], "b": names[found_b]}) if found_a else pd.DataFrame({"a": [], "b": []}, dtype=object)
+        return pd.DataFrame({"a": [names[i] for i, _ in found], "b": [names[j] for _, j in found]}, dtype=object)
 
-    found = dealt.groupBy("band", "low", "high").applyInPandas(search, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return dealt.groupBy("band", "low", "high").applyInPandas(search, "a binary, b binary").distinct()
 
 
 def near_duplicates(
@@ -191,7 +202,7 @@ def near_duplicates(
     sketches = materialize(_sketches(texts, shingle, bands, rows), "sketches")
     # Documents with equal sets are one node from here on.
     nodes = materialize(
-        sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("tag").alias("tag")),
+        sketches.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")),
         "nodes",
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
@@ -204,10 +215,18 @@ def near_duplicates(
     groups = materialize(connected_components(links, "a", "b"), "groups")
 
     labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    rest = labelled.join(unsettled, "band").join(nodes.select("node", "tag"), "node")
-    tried = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = materialize(_confirmed(_open_pairs(rest, percent).join(tried, ["a", "b"], "left_anti"), nodes, texts, shingle, percent), "links")
+    labelled = labelled.join(nodes.select("node", "n_shingles"), "node")
+    unsettled = labelled.groupBy("band").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
+    )
+    # Buckets with the same members are searched once.
+    unsettled = unsettled.where("low <> high").groupBy("members", "blocks").agg(F.min("band").alias("band"))
+    rest = materialize(labelled.join(unsettled, "band").select("band", "blocks", "node", "component"), "unsettled")
+    sets = _sets(rest.select("node").distinct().join(nodes.select("node", "id"), "node"), texts, shingle)
+    more = materialize(_links_within(rest.join(sets, "node"), percent), "links")
     if not more.isEmpty():
         groups = materialize(connected_components(links.unionByName(more), "a", "b"), "groups")
 
