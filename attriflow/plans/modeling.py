@@ -137,6 +137,14 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_scores(labelled(spark, data_dir), "LogReg").select(P.KEY, "fold", P.LABEL, "proba")
 
 
+def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold ROC-AUC and F1 (probability above 0.5) of the logistic model's out-of-fold
+    scores, then their mean and population deviation. The scores are written as well."""
+    path = f"{new_workspace(spark, 'cv_fold_metrics')}/oof_scores"
+    write_parquet(out_of_fold_scores(spark, data_dir), path)
+    return E.cv_summary(spark.read.parquet(path), "fold", 0.5, strict=True, label=P.LABEL)
+
+
 def cv_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold ROC-AUC and F1 (score > 0.5) of the fixed stand-in score, then mean and
     population deviation over the folds."""

@@ -38,10 +38,10 @@ RISK_LABELS = ("low", "medium", "high")
 MAX_MISSING_FRACTION = 0.25
 TARGET_DOMAIN = ("Yes", "No")
 QUALITY_HINTS = (
-    "Make sure the key column has no nulls in either input.",
-    "Remove duplicate keys before joining the inputs.",
-    "Impute or drop columns whose missing fraction is above the limit.",
-    "Normalise categorical domains, e.g. Attrition in {Yes, No}.",
+    "Rows without a key never meet their survey answers; ask the HR system for their numbers.",
+    "Of rows that repeat a key the feature build keeps the last; hr_version_conflicts shows what differs.",
+    "Compare a column's missing share with earlier exports before raising the limit.",
+    "attrition_value_audit lists the target values that stand for neither leaving nor staying.",
 )
 
 # Columns the correlation profile looks at, label first.

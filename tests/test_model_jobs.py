@@ -84,3 +84,11 @@ def test_publish_scores_is_consistent(spark, folder):
     thresholds = {r["proba"] for r in out if r["pred"] == 1}
     lowest_flagged = min(thresholds) if thresholds else 1.0
     assert all(r["proba"] < lowest_flagged for r in out if r["pred"] == 0)
+
+
+def test_fold_metrics_summarise_the_fold_rows(spark, data_root):
+    rows = modeling.cv_fold_metrics(spark, f"{data_root}/sf0.001").collect()
+    folds = [r["roc_auc"] for r in rows if r["statistic"] == "fold"]
+    mean = next(r["roc_auc"] for r in rows if r["statistic"] == "mean")
+    known = [x for x in folds if x is not None]
+    assert len(folds) == 5 and abs(mean - sum(known) / len(known)) < 1e-12
