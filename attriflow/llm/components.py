@@ -12,11 +12,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node either is a root or has one link, which leads to a root."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("root"))
+    ends = ends.unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("root")))
+    return ends.groupBy("node").agg((F.sum("links") + F.max("root")).alias("roles")).where("roles > 1").count() == 0
+
+
 def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 60) -> DataFrame:
     """``node``, ``component`` for every node of the undirected ``links``: the component is
     its smallest node.
 
-    Alternates two steps until nothing changes. Each node first links its larger
+    Alternates two steps until all links lead straight to a root. Each node first links its larger
     neighbours, then its smaller ones, to the smallest node it knows of. This keeps the
     components, never adds links, and ends with every node linked to the smallest of its
     component after a number of rounds that grows with the logarithm of the graph's size.
@@ -25,7 +32,6 @@ def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 60)
     """
     low, high = F.least(a, b), F.greatest(a, b)
     edges = materialize(links.where(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")).distinct(), "links")
-    seen = None
     for _ in range(max_rounds):
         ways = _both_ways(edges)
         smallest = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -34,10 +40,8 @@ def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 60)
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(small.unionByName(smallest.withColumnRenamed("m", "v")).distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
+        if _settled(edges):
             break
-        seen = state
     else:
         raise RuntimeError(f"components not settled after {max_rounds} rounds")
     roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))

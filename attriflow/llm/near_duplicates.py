@@ -144,7 +144,7 @@ def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
 
 def _links_within(rest: DataFrame, percent: int) -> DataFrame:
-    """Links that join unconnected members of a bucket: enough of them to connect whatever is
+    """Links between components that meet in a bucket: enough of them to connect whatever is
     similar, never all pairs. ``rest`` holds ``band``, ``node``, ``component``, ``hashes`` and
     the bucket's number of ``blocks``. Each pair of blocks is one group."""
     dealt = rest.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -172,7 +172,7 @@ def _links_within(rest: DataFrame, percent: int) -> DataFrame:
                 if part[j] != part[i]:
                     found.append((i, j))
                     part[part == part[j]] = part[i]
-        names = group["node"].to_numpy()
+        names = group["component"].to_numpy()
         return pd.DataFrame({"a": [names[i] for i, _ in found], "b": [names[j] for _, j in found]}, dtype=object)
 
     return dealt.groupBy("band", "low", "high").applyInPandas(search, "a binary, b binary").distinct()
@@ -227,10 +227,12 @@ def near_duplicates(
     rest = materialize(labelled.join(unsettled, "band").select("band", "blocks", "node", "component"), "unsettled")
     sets = _sets(rest.select("node").distinct().join(nodes.select("node", "id"), "node"), texts, shingle)
     more = materialize(_links_within(rest.join(sets, "node"), percent), "links")
-    if not more.isEmpty():
-        groups = materialize(connected_components(links.unionByName(more), "a", "b"), "groups")
 
     placed = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    if not more.isEmpty():
+        # Only the components that were found to belong together are gone through again.
+        merged = materialize(connected_components(more, "a", "b").toDF("component", "whole"), "groups")
+        placed = placed.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     named = placed.join(named, "component").select("node", "component_id")
     own = F.coalesce("component_id", "id")
