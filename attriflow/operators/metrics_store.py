@@ -7,7 +7,8 @@ Identical repeated records are the same record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType, TimestampType
 
@@ -68,7 +69,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a store written by :func:`write_store`; missing or unreadable reads as empty."""
     try:
         lines = spark.read.text(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], records_schema())
     parsed = lines.select(F.explode(F.from_json("value", STORE_LINE)).alias("model_name", "_e"))
     return parsed.select("model_name", *[F.col("_e")[f].alias(f) for f in RECORD_FIELDS if f != "model_name"])
@@ -95,18 +96,10 @@ def best_model(store: DataFrame, metric: str = "roc_auc") -> DataFrame:
     return best.where(F.col("b").isNotNull()).select("b.*")
 
 
-def leaderboard(store: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+def leaderboard(store: DataFrame) -> DataFrame:
     """Every stored model with all metrics, ranked by ROC-AUC (nulls last), then name.
-    Models missing from the store (for instance when the store file was unreadable) are
-    taken from ``fallback`` records, such as a holdout comparison's.
 
     The ranking window runs over the store, which holds one row per model."""
-    from pyspark.sql import Window
-
-    if fallback is not None:
-        extra = current_records(fallback).join(store.select("model_name"), "model_name", "left_anti")
-        store = records(store).unionByName(extra)
-
     order = [F.col("roc_auc").desc_nulls_last(), F.col("model_name").asc()]
     return store.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int").alias("rank"),
@@ -114,3 +107,13 @@ def leaderboard(store: DataFrame, fallback: DataFrame | None = None) -> DataFram
         "protocol",
         *METRIC_FIELDS,
     )
+
+
+def leaderboard_with_fallback(store: DataFrame, recs: DataFrame) -> DataFrame:
+    """The leaderboard of ``store``, or, if it holds no model (as a missing or unreadable store
+    does), that of the latest holdout records among ``recs``. ``source`` says which: ``store``
+    or ``holdout``."""
+    source = "store"
+    if store.isEmpty():
+        source, store = "holdout", current_records(recs.where(F.col("protocol") == "holdout"))
+    return leaderboard(store).select(F.lit(source).alias("source"), "*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attriflow.functions import band
@@ -52,6 +52,32 @@ def apply_threshold(scored: DataFrame, thresholds: DataFrame, default: float) ->
     return joined.withColumn("threshold", thr).withColumn("pred", (F.col("proba") >= thr).cast("int"))
 
 
+def risk_changes(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """Employees whose standing differs from the model's previous run: ``change`` is
+    ``newly_at_risk`` or ``no_longer_at_risk``, with the scores of both runs.
+
+    ``judged`` holds one row per model, run and employee with ``proba`` and ``pred``; ``runs``
+    is the :func:`run_catalog`. An employee not scored in a run is not at risk in it. Every
+    score counts once for its own run and once for the next, so one aggregate compares all
+    runs."""
+    order = Window.partitionBy("model_name").orderBy("first_scored_at", "run_id")
+    links = runs.select("model_name", "run_id", F.lag("run_id").over(order).alias("before"), F.lead("run_id").over(order).alias("after"))
+    rows = judged.join(links, ["model_name", "run_id"])
+    ids, absent = ["model_name", "run_id", "employee_number"], F.lit(None)
+    now = rows.where("before is not null").select(
+        *ids, "proba", "pred", absent.cast("double").alias("previous_proba"), absent.cast("int").alias("previous_pred")
+    )
+    previous = rows.where("after is not null").select(
+        "model_name", F.col("after").alias("run_id"), "employee_number", absent.cast("double").alias("proba"),
+        absent.cast("int").alias("pred"), F.col("proba").alias("previous_proba"), F.col("pred").alias("previous_pred"),
+    )
+    both = now.unionByName(previous).groupBy(*ids).agg(
+        *[F.max(c).alias(c) for c in ("proba", "previous_proba")], *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("pred", "previous_pred")]
+    )
+    change = F.when(F.col("pred") == 1, "newly_at_risk").otherwise("no_longer_at_risk")
+    return both.where("pred <> previous_pred").select(*ids, change.alias("change"), "proba", "previous_proba")
+
+
 def current_predictions(scores: DataFrame, thresholds: DataFrame, default: float) -> DataFrame:
     """``(employee_number, proba, pred, model_name, run_id, threshold)`` of each model's
     current run, one row per employee (repeated copies once)."""

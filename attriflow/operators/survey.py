@@ -61,6 +61,23 @@ def first_last_change(survey: DataFrame, key: str, answer: str, period: str = "w
     )
 
 
+def latest_known(moments: DataFrame, submissions: DataFrame, ids: Sequence[str], at: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """For each row of ``moments`` (named by ``ids``), what had been received by its time
+    ``at``: ``known_submissions`` with the same ``key``, and ``columns`` of the latest of them
+    (by ``submitted_at``, then ``response_id``), null if there is none.
+
+    ``submissions`` holds each submission once. A key with very many submissions is split by
+    the inner join and combined before the shuffle; moments that nothing was known at come
+    in through the union."""
+    known = moments.join(submissions, key).where(F.col("received_at") <= F.col(at)).select(*ids, at, *columns)
+    nothing = moments.select(*ids, at, *[F.lit(None).cast(submissions.schema[c].dataType).alias(c) for c in columns])
+    latest = F.max_by(F.struct(*columns), F.struct("submitted_at", "response_id"))
+    found = known.unionByName(nothing).groupBy(*ids).agg(
+        F.max(at).alias(at), F.count("response_id").alias("known_submissions"), latest.alias("_latest")
+    )
+    return found.select(*ids, at, "known_submissions", "_latest.*")
+
+
 def approx_respondents(survey: DataFrame, key: str, by: str = "wave", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null keys per group (relative standard error
     ``rsd``) and the exact row count, in one aggregate with fixed-size state per group."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attriflow import preset as P
 from attriflow.operators import survey as S
+from attriflow.plans.feature_table import FEATURE_TABLE_SQL, clean_survey
 from attriflow.sources import inputs
 
 WAVE_MEANS = (
@@ -29,6 +30,17 @@ def approx_respondents_per_wave(spark: SparkSession, data_dir: str) -> DataFrame
     return S.approx_respondents(inputs.read_survey(spark, data_dir), P.KEY)
 
 
+def answers_known_at_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each scoring run could know: every scored employee's latest survey answers among
+    the submissions received before the score was made. Later arrivals never change it."""
+    scores = inputs.read_scores(spark, data_dir).select("run_id", "employee_number", "scored_at")
+    scores = scores.dropDuplicates(["run_id", "employee_number"])
+    submissions = S.distinct_submissions(clean_survey(inputs.read_survey(spark, data_dir)))
+    submissions = submissions.withColumnRenamed(P.KEY, "employee_number")
+    columns = ["response_id", "wave", "submitted_at", *P.SURVEY_COLUMNS]
+    return S.latest_known(scores, submissions, ["run_id", "employee_number"], "scored_at", "employee_number", columns)
+
+
 def _valid_sql(c: str) -> str:
     parsed = (
         f"CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
@@ -58,3 +70,21 @@ SELECT EmployeeNumber, min(wave) AS first_wave, max(wave) AS last_wave,
        arg_max(e, wave) - arg_min(e, wave) AS delta, CAST(count(*) AS INTEGER) AS waves
 FROM w GROUP BY EmployeeNumber HAVING count(*) >= 2
 """
+
+ANSWERS_KNOWN_AT_SCORING_SQL = FEATURE_TABLE_SQL + """,
+scores AS (SELECT DISTINCT run_id, employee_number, scored_at FROM score_log),
+answers AS (
+  SELECT DISTINCT p.*, c.wave, c.received_at
+  FROM survey_parsed p JOIN climate_survey c ON c.response_id = p.response_id
+),
+known AS (
+  SELECT s.*, a.* EXCLUDE (EmployeeNumber),
+         count(a.response_id) OVER (PARTITION BY s.run_id, s.employee_number) AS known_submissions,
+         row_number() OVER (PARTITION BY s.run_id, s.employee_number
+                            ORDER BY a.submitted_at DESC NULLS LAST, a.response_id DESC) AS rk
+  FROM scores s LEFT JOIN answers a ON a.EmployeeNumber = s.employee_number AND a.received_at <= s.scored_at
+)
+SELECT run_id, employee_number, scored_at, known_submissions, response_id, wave, submitted_at, survey_Engagement,
+       survey_Satisfaction, survey_WorkLifeBalanceSurvey, survey_ManagerRelationship, survey_RemoteWorkSatisfaction
+FROM known WHERE rk = 1
+"""

@@ -2,7 +2,8 @@
 
 Outputs and checkpoints go under the shared folder the session names in
 ``spark.checkpoint.dir``. The setting is only filled in when the session leaves it unset
-(local runs and tests), and then with a folder under the session's warehouse directory.
+on one machine (local runs and tests), and then with a folder under the session's
+warehouse directory. On a cluster it has to be set.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, making sure the SparkContext uses it too."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _FALLBACK_SUBDIR
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -51,6 +51,8 @@ PAIRS = {
     "risk_summary": (publishing.risk_summary, publishing.RISK_SUMMARY_SQL),
     "score_histogram": (publishing.score_histogram, publishing.SCORE_HISTOGRAM_SQL),
     "risk_by_segment": (publishing.risk_by_segment, publishing.RISK_BY_SEGMENT_SQL),
+    "risk_changes": (publishing.risk_changes, publishing.RISK_CHANGES_SQL),
+    "answers_known_at_scoring": (survey_analysis.answers_known_at_scoring, survey_analysis.ANSWERS_KNOWN_AT_SCORING_SQL),
     "balanced_class_weights": (modeling.balanced_class_weights, modeling.BALANCED_CLASS_WEIGHTS_SQL),
     "cv_fold_summary": (modeling.cv_fold_summary, modeling.CV_FOLD_SUMMARY_SQL),
     "scaler_statistics": (modeling.scaler_statistics, modeling.SCALER_STATISTICS_SQL),

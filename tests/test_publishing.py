@@ -37,6 +37,10 @@ def test_later_record_replaces_whole_entry(spark, scratch):
     assert M.read_store(spark, f"{scratch}/missing").count() == 0
     best = M.best_model(M.current_records(recs)).first()
     assert best["model_name"] == "RF"
+    shown = [tuple(r)[:4] for r in M.leaderboard_with_fallback(M.read_store(spark, f"{scratch}/store"), recs).collect()]
+    assert shown == [("store", 1, "RF", "holdout"), ("store", 2, "LR ", "holdout"), ("store", 3, "LR", "cv")]
+    shown = [tuple(r)[:4] for r in M.leaderboard_with_fallback(M.read_store(spark, f"{scratch}/missing"), recs).collect()]
+    assert shown == [("holdout", 1, "RF", "holdout"), ("holdout", 2, "LR ", "holdout")]
 
 
 def test_threshold_defaults_and_ties(spark):
