@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -45,7 +47,6 @@ class PieceTransducer:
             self.spelled[i] = bytes([value])
         self.spelled[self.library.unk_id()] = " \u2047 ".encode()
         self.score = [self.library.get_score(i) for i in ids]
-        self.longest = max(map(len, self.pieces), default=1)
         self.unseen = 10 - min(self.score)
         # Merge ranks are whole numbers; log probabilities of a unigram model are not.
         self.merges = all(self.score[i] == int(self.score[i]) for i in self.pieces.values())
@@ -60,6 +61,11 @@ class PieceTransducer:
             self.rank = {p: order[self.score[i]] if len(p) > 1 else -1 for p, i in self.pieces.items()}
             self.halves = {p: self._last_merge(p) for p in self.pieces if len(p) > 1}
             self.pieces = {p: i for p, i in self.pieces.items() if len(p) == 1 or self.halves[p]}
+        self.apart: dict[tuple[str, str], bool] = {}
+        self.arcs = ahocorasick.Automaton()
+        for piece, i in self.pieces.items():
+            self.arcs.add_word(piece, (piece, len(piece), -self.score[i]))
+        self.arcs.make_automaton()
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that are merged last when merging makes the piece: always the pair
@@ -93,33 +99,62 @@ class PieceTransducer:
     def _fallback(self, symbol: str) -> list[int]:
         return [self.bytes[b] for b in symbol.encode("utf-8", "replace")] if self.bytes else [self.library.unk_id()]
 
+    def _arcs_in(self, word: str) -> Iterator[tuple[int, tuple[str, int, float]]]:
+        """Every arc of the word's lattice, by its end; where several end, the longest first."""
+        return self.arcs.iter(word) if len(self.arcs) else iter(())
+
     def shortest_path(self, word: str) -> list[int]:
         """Ids along the shortest path through the lattice of a normalised word."""
-        pieces = self.pieces
-        # For each position: the cost of reaching it, where its last arc starts and its piece.
-        costs, starts, last = [0.0], [0], [None]
-        for end in range(1, len(word) + 1):
-            best, origin, chosen = float("inf"), end - 1, None
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece not in pieces:
+        return self._only_path(word) if self.merges else self._cheapest_path(word)
+
+    def _only_path(self, word: str) -> list[int]:
+        """The path of open arcs: at most one leads to each position."""
+        known = self.apart
+        last: list[str | None] = [None] * (len(word) + 1)
+        for end, (piece, size, _) in self._arcs_in(word):
+            if last[end + 1] is not None:
+                continue
+            before = last[end + 1 - size]
+            if before is not None:
+                pair = (before, piece)
+                apart = known.get(pair)
+                if apart is None:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    apart = known[pair] = self._stay_apart(before, piece)
+                if not apart:
                     continue
-                if self.merges:
-                    if last[start] is None or self._stay_apart(last[start], piece):
-                        best, origin, chosen = 0.0, start, piece
-                        break
-                elif costs[start] - self.score[pieces[piece]] < best:
-                    best, origin, chosen = costs[start] - self.score[pieces[piece]], start, piece
-            if chosen is None:
-                best = costs[end - 1] + self.unseen
-            costs.append(best)
-            starts.append(origin)
-            last.append(chosen)
+            last[end + 1] = piece
+        return self._ids_along(word, last)
+
+    def _cheapest_path(self, word: str) -> list[int]:
+        """The path of the smallest sum of weights."""
+        last: list[str | None] = [None] * (len(word) + 1)
+        costs = [0.0] + [float("inf")] * len(word)
+        done = 0
+        for end, (piece, size, cost) in self._arcs_in(word):
+            # Positions that no piece leads to are reached by the fallback.
+            for at in range(done + 1, end + 1):
+                if last[at] is None:
+                    costs[at] = costs[at - 1] + self.unseen
+            done = end
+            if costs[end + 1 - size] + cost < costs[end + 1]:
+                costs[end + 1], last[end + 1] = costs[end + 1 - size] + cost, piece
+        return self._ids_along(word, last)
+
+    def _ids_along(self, word: str, last: list[str | None]) -> list[int]:
+        """Ids on the path that ends with the word, given each position's last piece."""
         path, at = [], len(word)
         while at:
-            path.append([pieces[last[at]]] if last[at] else self._fallback(word[starts[at] : at]))
-            at = starts[at]
-        return [i for ids in reversed(path) for i in ids]
+            piece = last[at]
+            if piece is None:
+                path.extend(reversed(self._fallback(word[at - 1])))
+                at -= 1
+            else:
+                path.append(self.pieces[piece])
+                at -= len(piece)
+        path.reverse()
+        return path
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text's pieces, the same as the model's own encoder gives."""
@@ -127,7 +162,7 @@ class PieceTransducer:
         for word in self.words.findall(self.normaliser.normalize(text)):
             ids = known.get(word)
             if ids is None:
-                ids = np.array(self.shortest_path(word), np.int32).tobytes()
+                ids = array("i", self.shortest_path(word)).tobytes()
                 if len(known) >= REMEMBERED:
                     known.clear()
                 if len(word) <= 64:
