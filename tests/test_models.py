@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attriflow.operators import features as V
 from attriflow.operators import models as ML
+from attriflow.operators.newton import newton_logistic
 from attriflow.sources.models import load_bundle, save_bundle
 
 
@@ -97,6 +98,31 @@ def test_logistic_matches_a_newton_solve(planted):
     assert np.max(np.abs(got - w)) < 1e-6
 
 
+def test_logistic_is_exact_beyond_the_dense_width(spark):
+    rng = np.random.default_rng(3)
+    n, width = 4000, 2300
+    num = rng.normal(size=(n, 2)) + 5
+    cat = np.column_stack([rng.integers(0, width + 1, n), rng.integers(0, 3, n)])
+    y = (rng.random(n) < 1 / (1 + np.exp(5 - num[:, 0] - (cat[:, 1] == 1)))).astype(float)
+    rows = [(num[i].tolist(), cat[i].tolist(), float(y[i]), 1.0 + i % 2) for i in range(n)]
+    df = spark.createDataFrame(rows, "num array<double>, cat array<int>, y double, s double")
+    coefs, intercept = newton_logistic(df, "num", "cat", "y", "s", 2, [width, 3], 1.0)
+
+    # One slot past a block's end stands for an unseen value.
+    x = np.hstack([num, np.eye(width + 1)[cat[:, 0]][:, :width], np.eye(3)[cat[:, 1]], np.ones((n, 1))])
+    s, w, pen = 1.0 + np.arange(n) % 2, np.zeros(width + 6), np.append(np.ones(width + 5), 0)
+    for _ in range(12):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        w -= np.linalg.solve((x * (s * p * (1 - p))[:, None]).T @ x + np.diag(pen), x.T @ (s * (p - y)) + pen * w)
+    assert np.max(np.abs(np.append(coefs, intercept) - w)) < 1e-6
+
+
+def test_logistic_fit_that_does_not_settle_is_an_error(spark):
+    df = spark.createDataFrame([([1.0], [], 1.0, 1.0), ([2.0], [], 0.0, 1.0)], "num array<double>, cat array<int>, y double, s double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        newton_logistic(df, "num", "cat", "y", "s", 1, [], 1.0, max_iter=1)
+
+
 def test_forest_importances_are_a_distribution(spark, planted):
     with_const = planted.withColumn("k", F.lit(3.0))
     fitted = ML.fit_forest(with_const, "attrition_label", ["a", "b", "k"], ["c"], trees=10, seed=42, max_depth=5)
