@@ -155,6 +155,25 @@ def _lit(v: float) -> str:
     return repr(float(v))
 
 
+def one_hot_vocabulary(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """``(position, feature, source_column, category)`` of every slot of the feature vector, in
+    the order of :meth:`Preprocessor.feature_names`. Distinct values are numbered where they
+    are; none pass through the driver."""
+    schema = "position int, feature string, source_column string, category string"
+    slots = train.sparkSession.createDataFrame([(i, c, c, None) for i, c in enumerate(numeric)], schema)
+    if not categorical:
+        return slots
+    entries = [F.struct(F.lit(i).alias("_of"), F.lit(c).alias("source_column"), F.col(c).alias("category")) for i, c in enumerate(categorical)]
+    values = train.select(F.inline(F.array(*entries))).distinct()
+    ranked = dense_rank_rows(values, order=[F.col("_of").asc(), F.col("category").asc_nulls_last()], out="_r")
+    return slots.unionByName(ranked.select(
+        (F.col("_r") + (len(numeric) - 1)).cast("int").alias("position"),
+        F.concat("source_column", F.lit("_"), F.coalesce("category", F.lit(NULL_NAME))).alias("feature"),
+        "source_column",
+        "category",
+    ))
+
+
 def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                      features_col: str = "features") -> Preprocessor:
     """Fit imputation (mean of non-null values), scaling (population deviation after

@@ -103,22 +103,23 @@ def write_feature_table(hr: DataFrame, survey: DataFrame, outdir: str) -> DataFr
     run of the build. Returns the run record."""
     write_parquet(build_features(hr, survey), outdir)
     written = read_parquet(hr.sparkSession, outdir)
-    record = run_metrics(written, outdir).cache()
-    write_report(record, outdir.rstrip("/") + "_run")
-    return record
+    record, path = run_metrics(written, outdir), outdir.rstrip("/") + "_run"
+    write_report(record, path)
+    return hr.sparkSession.read.schema(record.schema).json(path)
 
 
-def _build(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _build(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> tuple[str, DataFrame]:
     outdir = new_workspace(spark, "feature_table") + "/features"
-    hr = inputs.read_hr(spark, data_dir, file_order=True)
-    survey = inputs.read_survey(spark, data_dir)
+    hr = inputs.read_hr(spark, data_dir, file_order=True, file_format=file_format)
+    survey = inputs.read_survey(spark, data_dir, file_format)
     record = write_feature_table(hr, survey, outdir)
     return outdir, record
 
 
-def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: write F and its run record; returns F as written."""
-    outdir, _ = _build(spark, data_dir)
+def feature_table_build(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Job: write F and its run record; returns F as written. The exports in ``data_dir`` are
+    Parquet or, with ``file_format="csv"``, ``hr_records.csv`` and ``climate_survey.csv``."""
+    outdir, _ = _build(spark, data_dir, file_format)
     return read_parquet(spark, outdir)
 
 

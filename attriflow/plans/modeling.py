@@ -19,12 +19,12 @@ from attriflow.operators import features as V
 from attriflow.operators import metrics_store as M
 from attriflow.operators import models as ML
 from attriflow.plans.feature_table import FEATURE_TABLE_SQL, feature_table, training_rows
+from attriflow.plans.publishing import current_predictions, metric_store, publish_predictions, stored_records
 from attriflow.plans.run_evaluation import summarize_scores
 from attriflow.session import materialize, new_workspace
-from attriflow.sources import inputs
 from attriflow.sources.files import export_csv, write_parquet
 from attriflow.sources.models import load_bundle, save_bundle
-from attriflow.sources.publish import replace_model_rows, replace_table
+from attriflow.sources.publish import replace_table
 
 NUMERIC_EXCLUDE = (P.KEY, P.LABEL, "EmployeeCount", "StandardHours")
 CATEGORICAL_EXCLUDE = ("Over18",)
@@ -64,9 +64,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_rows(spark, data_dir)
-    pre = V.fit_preprocessor(train, *feature_lists(train))
-    data = [(i, f, src, cat) for i, (f, src, cat) in enumerate(pre.feature_names())]
-    return spark.createDataFrame(data, "position int, feature string, source_column string, category string")
+    return V.one_hot_vocabulary(train, *feature_lists(train))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,16 +286,24 @@ def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.join(again, P.KEY).select(P.KEY, "proba_saved", "proba_loaded", F.lit(loaded.threshold).alias("threshold_loaded"))
 
 
-def publish_scores(spark: SparkSession, data_dir: str, model_name: str = "LogReg") -> DataFrame:
-    """Train the model's bundle (as the cv job does), score every keyed employee, apply the
-    threshold of the model's current record in the metric store, and replace the model's
-    rows in the predictions and metrics tables. Publishing twice equals publishing once."""
+def publish_scores(spark: SparkSession, data_dir: str, model_name: str = "LogReg",
+                   trained: str | None = None, tables: str | None = None) -> DataFrame:
+    """Score every keyed employee with a saved model, apply the threshold of its current
+    record, and replace its rows in the published predictions and metrics tables.
+
+    ``trained`` is the folder that :func:`train_cv` left the model in; without one the model
+    is trained first. ``tables`` holds the published tables, in which other models' rows stay
+    as they are; without one, new tables start with the logged runs of all models. Publishing
+    twice equals publishing once."""
     workspace = new_workspace(spark, "publish_scores")
-    train_cv(spark, data_dir, model_name, workspace)
-    store_path = f"{workspace}/metric_store"
-    store = M.upsert(M.records(inputs.read_metric_records(spark, data_dir)), M.read_store(spark, store_path))
-    store = materialize(store)
-    bundle = load_bundle(spark, f"{workspace}/bundle_{model_name}")
+    if trained is None:
+        trained = workspace
+        train_cv(spark, data_dir, model_name, trained)
+    if tables is None:
+        tables = f"{workspace}/tables"
+        publish_predictions(current_predictions(spark, data_dir), metric_store(spark, data_dir), tables)
+    store = materialize(M.upsert(stored_records(spark, data_dir), M.read_store(spark, f"{trained}/metric_store")), "store")
+    bundle = load_bundle(spark, f"{trained}/bundle_{model_name}")
     rows = feature_table(spark, data_dir).where(F.col(P.KEY).isNotNull())
     scored = ML.score(bundle.pipeline, rows, [P.KEY]).select(
         F.col(P.KEY).alias("employee_number"), "proba", F.lit(model_name).alias("model_name")
@@ -307,9 +313,8 @@ def publish_scores(spark: SparkSession, data_dir: str, model_name: str = "LogReg
         "employee_number", "proba",
         (F.col("proba") >= F.coalesce(F.col("threshold"), F.lit(P.DEFAULT_THRESHOLD))).cast("int").alias("pred"),
         "model_name",
-    ))
-    replace_model_rows(preds, f"{workspace}/predictions")
-    replace_model_rows(store.where(F.col("model_name") == model_name), f"{workspace}/metrics")
+    ), "predictions")
+    publish_predictions(preds.withColumn("run_id", F.lit(None).cast("string")), store, tables)
     return preds
 
 

@@ -10,7 +10,7 @@ from attriflow.functions import band, band_order
 from attriflow.operators import profile
 from attriflow.plans.feature_table import FEATURE_TABLE_SQL, feature_table
 from attriflow.session import materialize, new_workspace
-from attriflow.sources.files import export_csv
+from attriflow.sources.files import export_csv, read_parquet
 
 SEGMENT_KPIS = (("jobrole", "JobRole"), ("department", "Department"), ("overtime", "OverTime"))
 
@@ -44,10 +44,12 @@ def kpi_rates(f: DataFrame, label: str = P.LABEL) -> DataFrame:
     return overview.unionByName(segments)
 
 
-def kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_tables(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Job: the six dashboard KPI tables, each also written as one CSV file with a header
-    (``kpi=<name>/`` folders under the job's workspace)."""
-    rates = materialize(kpi_rates(feature_table(spark, data_dir)))
+    (``kpi=<name>/`` folders under the job's workspace). ``features`` is the path of a
+    written feature table; without one it is built from the exports in ``data_dir``."""
+    f = read_parquet(spark, features) if features else feature_table(spark, data_dir)
+    rates = materialize(kpi_rates(f))
     export_csv(rates, new_workspace(spark, "kpi_tables") + "/kpi", single_file=True, partition_by=["kpi"])
     return rates
 

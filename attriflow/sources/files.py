@@ -15,19 +15,20 @@ FILE_ORDER = "_file_order"
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder with a header row.
 
-    Types are inferred unless ``schema`` is given. ``multiline`` allows newlines inside
+    Types are inferred unless ``schema`` is given; its names have to match the header.
+    ``multiline`` allows newlines inside
     quoted fields; such files cannot be split, so it is opt-in.
     """
     reader = spark.read.option("header", True)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", False)
     if multiline:
         reader = reader.option("multiLine", True).option("escape", '"')
     return reader.csv(path)

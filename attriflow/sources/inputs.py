@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attriflow.sources.files import read_table, with_file_order
+from attriflow.sources.files import read_csv, read_table, with_file_order
 
 HR = "hr_records"
 SURVEY = "climate_survey"
@@ -20,14 +20,24 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
-def read_hr(spark: SparkSession, data_dir: str, file_order: bool = False) -> DataFrame:
-    """The HR export; with ``file_order`` it carries each row's position in the export."""
-    df = read_input(spark, data_dir, HR)
+def _read_export(spark: SparkSession, data_dir: str, name: str, layout: tuple, file_format: str) -> DataFrame:
+    if file_format == "parquet":
+        return read_input(spark, data_dir, name)
+    if file_format == "csv":
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in layout)
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema, multiline=True)
+    raise ValueError(f"unknown file format {file_format!r}; expected parquet or csv")
+
+
+def read_hr(spark: SparkSession, data_dir: str, file_order: bool = False, file_format: str = "parquet") -> DataFrame:
+    """The HR export, as Parquet or as CSV with quoted notes over several lines; with
+    ``file_order`` it carries each row's position in the export."""
+    df = _read_export(spark, data_dir, HR, HR_LAYOUT, file_format)
     return with_file_order(df) if file_order else df
 
 
-def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, SURVEY)
+def read_survey(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> DataFrame:
+    return _read_export(spark, data_dir, SURVEY, SURVEY_LAYOUT, file_format)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from attriflow.operators import evaluate as E
 from attriflow.plans import modeling
+from attriflow.plans.publishing import PREDICTIONS_SCHEMA, current_predictions, metric_store, publish_predictions
+from attriflow.sources.models import load_bundle
+from attriflow.sources.publish import read_published
 
 
 @pytest.fixture(scope="module")
@@ -77,13 +80,25 @@ def test_cv_training_record_matches_its_scores(spark, folder):
     assert rec["thr_lagged"] <= rec["thr_opt"] or rec["thr_lagged"] == 0.5
 
 
-def test_publish_scores_is_consistent(spark, folder):
-    out = modeling.publish_scores(spark, folder).collect()
-    keyed = modeling.feature_table(spark, folder).where(F.col("EmployeeNumber").isNotNull()).count()
-    assert len(out) == keyed
-    thresholds = {r["proba"] for r in out if r["pred"] == 1}
-    lowest_flagged = min(thresholds) if thresholds else 1.0
-    assert all(r["proba"] < lowest_flagged for r in out if r["pred"] == 0)
+def test_publishing_a_saved_model_replaces_only_its_own_rows(spark, folder, scratch):
+    trained, tables = f"{scratch}/trained", f"{scratch}/tables"
+    modeling.train_cv(spark, folder, "LogReg", trained)
+    publish_predictions(current_predictions(spark, folder), metric_store(spark, folder), tables)
+
+    def published():
+        rows = [read_published(spark, f"{tables}/predictions", PREDICTIONS_SCHEMA).collect(), spark.read.parquet(f"{tables}/metrics").collect()]
+        return [[sorted(map(str, (r for r in part if (r["model_name"] == "LogReg") == own))) for part in rows] for own in (True, False)]
+
+    logged, others = published()
+    out = modeling.publish_scores(spark, folder, trained=trained, tables=tables).collect()
+    once = published()
+    assert others[0] and once[1] == others and once[0][0] != logged[0] and len(once[0][0]) == len(out)
+    modeling.publish_scores(spark, folder, trained=trained, tables=tables)
+    assert published() == once
+
+    assert len(out) == modeling.feature_table(spark, folder).where(F.col("EmployeeNumber").isNotNull()).count()
+    threshold = load_bundle(spark, f"{trained}/bundle_LogReg").threshold
+    assert all(r["pred"] == (r["proba"] >= threshold) for r in out)
 
 
 def test_fold_metrics_summarise_the_fold_rows(spark, data_root):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from attriflow.plans import feature_table, quality_checks
+from attriflow.plans import feature_table, profiles, quality_checks
 from attriflow.plans.profiles import kpi_rates
 from attriflow.sources.files import export_csv, read_csv, read_parquet, with_file_order
 
@@ -62,6 +62,21 @@ def test_feature_build_writes_table_and_run_record(spark, scratch):
     assert empty["rows"] == 0 and empty["attrition_rate"] is None
 
 
+def test_jobs_read_csv_exports_and_a_written_feature_table(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("hr_records", "climate_survey"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet").coalesce(1)
+        table.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{scratch}/{name}.csv")
+    from_csv = feature_table.feature_table_build(spark, scratch, file_format="csv")
+    built = feature_table.feature_table_build(spark, folder)
+    assert from_csv.schema == built.schema and built.count() == from_csv.count()
+    assert built.exceptAll(from_csv).count() == 0
+
+    path = os.path.dirname(built.inputFiles()[0])
+    stored = profiles.kpi_tables(spark, folder, features=path)
+    assert stored.exceptAll(profiles.kpi_tables(spark, folder)).count() == 0 and stored.count() > 6
+
+
 def test_gate_command_line_exit_codes(spark, scratch):
     hr_path, survey_path = _files(scratch)
     argv = ["--hr", hr_path, "--survey", survey_path, "--report", f"{scratch}/report"]
