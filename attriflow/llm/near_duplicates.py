@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attriflow.llm.components import connected_components
-from attriflow.llm.words import distinct, jaccard_at_least, mix, shingles, word_hashes
+from attriflow.llm.words import distinct, folded, hashed_words, jaccard_at_least, mix, shingles, word_hashes
 from attriflow.session import materialize
 
 # 24 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 3 in a million.
@@ -49,23 +49,32 @@ def _second_permutation(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def signature(values: np.ndarray, length: int = BANDS * ROWS) -> np.ndarray:
-    """``length`` MinHash coordinates of a non-empty set of 64-bit hashes."""
+def signatures(sets: list[np.ndarray], length: int = BANDS * ROWS) -> np.ndarray:
+    """``length`` MinHash coordinates for each of several non-empty sets of 64-bit hashes.
+    All sets go through the same array operations, a few thousand values at a time."""
     shifts = np.arange(length, dtype=np.uint32)
-    places = (mix(values ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(shifts), 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(places), 256):
-        hashed = _second_permutation(places[at : at + 256, None] + shifts)
-        np.minimum(least, hashed.min(axis=0), out=least)
+    least = np.full((len(sets), length), 0xFFFFFFFF, np.uint32)
+    if not sets:
+        return least
+    places = (mix(np.concatenate(sets) ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
+    ends = np.cumsum([len(x) for x in sets])
+    step = max(1, 32768 // length)
+    for at in range(0, len(places), step):
+        hashed = _second_permutation(places[at : at + step, None] + shifts)
+        first, last = np.searchsorted(ends, (at, at + len(hashed) - 1), "right")
+        starts = np.concatenate(([0], ends[first:last] - at))
+        part = least[first : last + 1]
+        np.minimum(part, np.minimum.reduceat(hashed, starts, axis=0) if last > first else hashed.min(axis=0), out=part)
     return least
 
 
 def band_keys(coordinates: np.ndarray, rows: int = ROWS) -> np.ndarray:
-    """One 64-bit key per band of ``rows`` coordinates; equal only in the same band."""
-    parts = coordinates.reshape(-1, rows).astype(np.uint64)
-    keys = np.arange(len(parts), dtype=np.uint64)
+    """For each signature one 64-bit key per band of ``rows`` coordinates; equal only in the
+    same band."""
+    parts = coordinates.reshape(len(coordinates), -1, rows).astype(np.uint64)
+    keys = np.arange(parts.shape[1], dtype=np.uint64)
     for j in range(rows):
-        keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + parts[:, j])
+        keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + parts[:, :, j])
     return keys.view(np.int64)
 
 
@@ -73,10 +82,44 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return distinct(shingles(word_hashes(text), size))
 
 
-def set_key(values: np.ndarray) -> bytes:
-    """16 bytes that name a set of hashes."""
-    order = np.arange(1, len(values) + 1, dtype=np.uint64)
-    return np.array([mix(values).sum(dtype=np.uint64), (mix(values + order) * (order | np.uint64(1))).sum(dtype=np.uint64)]).tobytes()
+def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
+    """The shingle set of each text. Short texts are hashed together, line by line."""
+    sets, lines, held = [], [], 0
+
+    def hash_lines() -> None:
+        if not lines:
+            return
+        words, starts, _ = hashed_words(b"\n".join(lines))
+        runs = shingles(words, size)
+        ends = np.searchsorted(starts, np.cumsum([len(x) + 1 for x in lines])).tolist()
+        for start, end in zip([0, *ends], ends):
+            whole = end - start >= size
+            sets.append(distinct(runs[start : end - size + 1] if whole else shingles(words[start:end], size)))
+
+    for text in texts:
+        lines.append(folded(text))
+        held += len(lines[-1])
+        if held > 1 << 18:
+            hash_lines()
+            lines, held = [], 0
+    hash_lines()
+    return sets
+
+
+def set_keys(sets: list[np.ndarray]) -> list[bytes]:
+    """16 bytes that name each of several non-empty sets of hashes."""
+    if not sets:
+        return []
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    values = np.concatenate(sets)
+    order = (np.arange(1, len(values) + 1) - np.repeat(starts, sizes)).astype(np.uint64)
+    sums = np.add.reduceat(mix(values), starts), np.add.reduceat(mix(values + order) * (order | np.uint64(1)), starts)
+    return [row.tobytes() for row in np.stack(sums, axis=1)]
+
+
+def set_key(values: np.ndarray) -> bytes | None:
+    return set_keys([values])[0] if len(values) else None
 
 
 def list_column(lists: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -90,16 +133,21 @@ def _sketches(df: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = np.zeros(0, np.int64)
         for batch in batches:
-            counts, names, keys = [], [], []
-            for text in batch.column(1):
-                values = shingle_set(text.as_py(), size)
-                counts.append(len(values))
-                names.append(set_key(values) if len(values) else None)
-                keys.append(band_keys(signature(values, bands * rows), rows) if len(values) else nothing)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.binary()), list_column(keys, pa.int64())],
-                ["id", "n_shingles", "node", "bands"],
-            )
+            # Some texts at a time, so that long ones do not pile up.
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                sets = shingle_sets(part.column(1).to_pylist(), size)
+                filled = [x for x in sets if len(x)]
+                names, keys = iter(set_keys(filled)), iter(band_keys(signatures(filled, bands * rows), rows))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(0),
+                        pa.array([len(x) for x in sets], pa.int64()),
+                        pa.array([next(names) if len(x) else None for x in sets], pa.binary()),
+                        list_column([next(keys) if len(x) else nothing for x in sets], pa.int64()),
+                    ],
+                    ["id", "n_shingles", "node", "bands"],
+                )
 
     kind = df.schema["id"].dataType.simpleString()
     return df.mapInArrow(sketch, f"id {kind}, n_shingles long, node binary, bands array<long>")

@@ -13,7 +13,7 @@ from attriflow.llm import vector_search, web_archive
 from attriflow.llm.decontamination import benchmark_overlap
 from attriflow.llm.language_id import fit_languages, identify_languages
 from attriflow.llm.licences import SENTENCES, find_licences
-from attriflow.llm.near_duplicates import near_duplicates
+from attriflow.llm.near_duplicates import near_duplicates, shingle_set, shingle_sets
 from attriflow.llm.quality import fit_quality, score_quality
 from attriflow.llm.repeated_passages import repeated_passages, without_ranges
 from attriflow.llm.samples import is_held_out
@@ -117,6 +117,13 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert [row["lang_pred"] for row in identify_languages(odd, fit_languages(docs)).orderBy("doc_id").collect()][:3] == ["und"] * 3
 
 
+def test_texts_hashed_together_have_their_own_shingles():
+    r = random.Random(5)
+    texts = [None, "", " \n ", "a", "a b\nc d\n", "x " * 200_000, *(" ".join(r.choices("ABcdé", k=r.randrange(12))) for _ in range(300)), ""]
+    for size in (1, 4):
+        assert all(a.tolist() == shingle_set(t, size).tolist() for a, t in zip(shingle_sets(texts, size), texts, strict=True))
+
+
 def test_subwords_equal_the_library_and_restore_texts(spark):
     r = random.Random(1)
     texts = ["", " ", "  a  b ", "tab\tand\r\nline", "\x00 😀é́ ﬁ", "</s><0x0A>", "a" * 40] + ["".join(r.choice("abcdet hin. \nöé") for _ in range(80)) for _ in range(200)]
