@@ -4,10 +4,12 @@ Two searches complement each other. Whole paragraphs (lines of at least ``min_wo
 words) are compared by MinHash banding with exact Jaccard confirmation, which also finds
 copies with small edits, and all but the first of a connected group are repeats. Copied
 passages that start or end inside a paragraph have no such frame, so they are found by
-their content: anchors are placed where a hash of three words is smallest among its
-neighbours, and the run of words after an anchor is compared exactly. Anchors depend on
-nearby words only, so the copies of a passage of ``min_words`` words always share one
-whose run lies within the passage.
+their content, as runs of ``min_words`` words that documents share. To spare hashing and
+comparing all of them, anchors are placed where a hash of three words is smallest among
+its neighbours, and a shorter run after each anchor is looked up first. Anchors depend on
+nearby words only, so the copies of a run of ``min_words`` words always share one whose
+short run lies within; only the runs around shared short ones are compared. Together they
+cover a copied passage from its first word to its last.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attriflow.llm.near_duplicates import list_column, near_duplicates
-from attriflow.llm.words import folded, hashed_words, shingles, sliding_minimum
+from attriflow.llm.words import folded, hashed_words, shingles, sliding_minimum, word_hashes
 from attriflow.session import materialize
 
 ANCHOR_WORDS = 3
@@ -49,34 +51,62 @@ def _paragraphs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
     return texts.mapInArrow(cut, f"place struct<doc:{kind},start:int,end:int>, text string")
 
 
-def _anchored_runs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
-    """``doc``, byte range and hash of the run of words after each anchor."""
+def _anchored_runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Places of the anchors, hashes of the short runs after them, and the short runs' length."""
     window = min_words // 3
     length = min_words - window + 1
+    if len(words) < min_words:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), length
+    grams = shingles(words, ANCHOR_WORDS)[: len(words) - length + 1]
+    least = sliding_minimum(grams, window)
+    # A position is an anchor if some window has its minimum there, that is, if the
+    # largest minimum of the windows around it is its own value.
+    edge = np.zeros(window - 1, np.uint64)
+    at = np.flatnonzero(~sliding_minimum(~np.concatenate((edge, least, edge)), window) == grams)
+    return at, shingles(words[np.arange(length)[:, None] + at], length)[0].view(np.int64), length
 
-    def anchors(words: np.ndarray) -> np.ndarray:
-        grams = shingles(words, ANCHOR_WORDS)[: len(words) - length + 1]
-        least = sliding_minimum(grams, window)
-        # A position is an anchor if some window has its minimum there, that is, if the
-        # largest minimum of the windows around it is its own value.
-        edge = np.zeros(window - 1, np.uint64)
-        return np.flatnonzero(~sliding_minimum(~np.concatenate((edge, least, edge)), window) == grams)
+
+def _short_runs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """``doc`` and the hashes of the short runs after its anchors."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.unique(_anchored_runs(word_hashes(text.as_py()), min_words)[1]) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), list_column(keys, pa.int64())], ["doc", "key"])
+
+    return texts.mapInArrow(runs, f"doc {kind}, key array<long>").where("size(key) > 0")
+
+
+def _full_runs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """``doc``, byte range and hash of each run of ``min_words`` words around the short runs
+    that ``texts`` lists in ``keys``."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(0, np.int64)
         for batch in batches:
             starts, ends, keys = [], [], []
-            for text in batch.column(1):
+            for text, shared in zip(batch.column(1), batch.column(2)):
                 words, first, last = hashed_words(folded(text.as_py()))
-                at = anchors(words) if len(words) >= min_words else nothing
-                keys.append(shingles(words[np.arange(length)[:, None] + at], length)[0].view(np.int64) if len(at) else nothing)
+                at, short, length = _anchored_runs(words, min_words)
+                at = at[np.isin(short, shared.values.to_numpy())]
+                around = np.zeros(max(0, len(words) - min_words + 1), bool)
+                for back in range(min_words - length + 1):
+                    place = at - back
+                    around[place[(place >= 0) & (place < len(around))]] = True
+                at = np.flatnonzero(around)
+                keys.append(shingles(words, min_words)[at].view(np.int64) if len(at) else at)
                 starts.append(first[at].astype(np.int32))
-                ends.append(last[at + length - 1].astype(np.int32) if len(at) else starts[-1])
+                ends.append(last[at + min_words - 1].astype(np.int32) if len(at) else starts[-1])
             columns = [list_column(starts, pa.int32()), list_column(ends, pa.int32()), list_column(keys, pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc", "start", "end", "key"])
 
-    found = texts.mapInArrow(runs, f"doc {kind}, start array<int>, end array<int>, key array<long>")
-    return found.where("size(key) > 0")
+    return texts.mapInArrow(runs, f"doc {kind}, start array<int>, end array<int>, key array<long>")
+
+
+def _in_several(runs: DataFrame) -> DataFrame:
+    """The keys that more than one document has, with the first of these."""
+    several = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last")
+    # Written, because Spark splits a very common key only in joins of two plain shuffles.
+    return materialize(several.select("key", "first"), "shared-runs")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -89,9 +119,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Words are runs without ASCII white space, A-Z in lower case. Paragraphs count as the
     same from a Jaccard similarity of 0.8 on five-word shingles, through chains of such
-    pairs; passages inside paragraphs have to agree word for word, and up to a third of
-    ``min_words`` words at their edges may stay behind. Repeats within one document are
-    left alone. Texts that are null, empty or shorter than ``min_words`` words have no
+    pairs; passages inside paragraphs have to agree word for word and are reported from their
+    first common word to their last. Repeats within one document are left alone. Texts that are null, empty or shorter than ``min_words`` words have no
     passages. Rows without an id are ignored; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
@@ -102,10 +131,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = near_duplicates(lines, "place", "text", shingle=5, percent=80, bands=10, rows=3)
     whole = groups.where("place.doc <> component_id.doc").select("place.*", F.col("component_id.doc").alias("first"))
 
-    runs = materialize(_anchored_runs(texts, kind, min_words), "runs")
+    short = materialize(_short_runs(texts, kind, min_words), "short-runs").select("doc", F.explode("key").alias("key"))
+    hits = short.join(_in_several(short).select("key"), "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    runs = materialize(_full_runs(texts.join(hits, "doc").select("doc", "text", "keys"), kind, min_words), "runs")
     runs = runs.select("doc", F.explode(F.arrays_zip("start", "end", "key")).alias("x")).select("doc", "x.*")
-    shared = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last").select("key", "first")
-    inner = runs.join(shared, "key").where("doc <> first").select("doc", "start", "end", "first")
+    inner = runs.join(_in_several(runs), "key").where("doc <> first")
+    # No run is shorter than a stretch of this many bytes, so those that start in one overlap.
+    stretch = F.floor(F.col("start") / (2 * min_words - 1))
+    inner = inner.groupBy("doc", stretch.alias("stretch")).agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
+    inner = inner.select("doc", "start", "end", "first")
 
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

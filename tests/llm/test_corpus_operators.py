@@ -69,6 +69,18 @@ def test_repeated_passages_are_found_inside_paragraphs(spark):
     assert without_ranges(None, None) is None and without_ranges("é b", [{"start": 0, "end": 2}]) == "b"
 
 
+def test_passages_inside_paragraphs_are_whole_and_long_enough(spark):
+    r = random.Random(8)
+    words = [f"u{i}" for i in range(5000)]
+    passage = sentences(r, words, 90).split()
+    # The first text holds 40 words of the passage, too few; later ones hold 50, 60 and all.
+    parts = [passage[20:60], passage, passage[15:65], passage[10:70], passage[41:90], passage[:50]]
+    texts = [" ".join([sentences(r, words, 150), *part, sentences(r, words, 150)]) for part in parts]
+    rows = repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    found = [(row["doc_id"], row["first_id"], texts[row["doc_id"]][row["start"] : row["end"]].split()) for row in rows]
+    assert found == [(2, 1, parts[2]), (3, 1, parts[3]), (5, 1, parts[5])]
+
+
 def test_benchmark_overlap_equals_brute_force(spark):
     r = random.Random(3)
     words = ["sun", "moon", "star", "sky"]
