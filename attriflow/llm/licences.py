@@ -32,6 +32,39 @@ SENTENCES = {
     "cc-by-sa-line": "Licensed under CC BY-SA 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc0-line": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "gpl2-redistribute": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License.",
+    "gpl2-only-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl21-redistribute": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-redistribute": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl3-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl-see": "See the GNU Lesser General Public License for more details.",
+    "agpl3-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-see": "See the GNU Affero General Public License for more details.",
+    # "v." ends a sentence here as well.
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl-version": "2.0.",
+    "mpl-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "mpl-copy-2": "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "bsd-conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "bsd-conditions-1": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1.",
+    "item-1": "1.",
+    "item-2": "2.",
+    "item-3": "3.",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-warranty": 'This software is provided by the copyright holders and contributors "as is" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed.',
+    "bsd-liability": "In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "isc-warranty": 'The software is provided "as is" and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness.',
+    "isc-liability": "In no event shall the author be liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection with the use or performance of this software.",
+    "unlicense-free": "This is free and unencumbered software released into the public domain.",
+    "unlicense-anyone": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    "all-rights-reserved": "All rights reserved.",
 }
 
 # Licence rules: SPDX identifier and the sentences that follow each other.
@@ -50,14 +83,81 @@ RULES = {
     "cc-by-sa-line": ("CC-BY-SA-4.0", ["cc-by-sa-line"]),
     "cc-by-work": ("CC-BY-4.0", ["cc-by-work"]),
     "cc0-line": ("CC0-1.0", ["cc0-line"]),
+    "gpl2-notice": ("GPL-2.0-or-later", ["gpl2-redistribute", "gpl-hope", "gpl-see"]),
+    "gpl2-redistribute": ("GPL-2.0-or-later", ["gpl2-redistribute"]),
+    "gpl2-only-notice": ("GPL-2.0-only", ["gpl2-only", "gpl-hope", "gpl-see"]),
+    "gpl2-only": ("GPL-2.0-only", ["gpl2-only"]),
+    "gpl2-only-2-notice": ("GPL-2.0-only", ["gpl2-only-2", "gpl-hope", "gpl-see"]),
+    "gpl2-only-2": ("GPL-2.0-only", ["gpl2-only-2"]),
+    "lgpl21-notice": ("LGPL-2.1-or-later", ["lgpl21-redistribute", "lgpl-hope", "lgpl-see"]),
+    "lgpl21-redistribute": ("LGPL-2.1-or-later", ["lgpl21-redistribute"]),
+    "lgpl3-notice": ("LGPL-3.0-or-later", ["lgpl3-redistribute", "lgpl-hope", "lgpl-see"]),
+    "lgpl3-redistribute": ("LGPL-3.0-or-later", ["lgpl3-redistribute"]),
+    "lgpl3-program-notice": ("LGPL-3.0-or-later", ["lgpl3-program", "gpl-hope", "lgpl-see"]),
+    "lgpl3-program": ("LGPL-3.0-or-later", ["lgpl3-program"]),
+    "agpl3-notice": ("AGPL-3.0-or-later", ["agpl3-redistribute", "gpl-hope", "agpl-see"]),
+    "agpl3-redistribute": ("AGPL-3.0-or-later", ["agpl3-redistribute"]),
+    "mpl-notice": ("MPL-2.0", ["mpl-form", "mpl-version", "mpl-copy"]),
+    "mpl-notice-2": ("MPL-2.0", ["mpl-form", "mpl-version", "mpl-copy-2"]),
+    "mpl-form": ("MPL-2.0", ["mpl-form", "mpl-version"]),
+    "isc-text": ("ISC", ["isc-grant", "isc-warranty", "isc-liability"]),
+    "isc-grant": ("ISC", ["isc-grant"]),
+    "isc-text-2": ("ISC", ["isc-grant-2", "isc-warranty", "isc-liability"]),
+    "isc-grant-2": ("ISC", ["isc-grant-2"]),
+    "0bsd-text": ("0BSD", ["0bsd-grant", "isc-warranty", "isc-liability"]),
+    "unlicense-text": ("Unlicense", ["unlicense-free", "unlicense-anyone"]),
+    "unlicense-free": ("Unlicense", ["unlicense-free"]),
+    "all-rights-reserved": ("LicenseRef-all-rights-reserved", ["all-rights-reserved"]),
 }
 
+# The BSD conditions come as a numbered list, after an empty line or not, or with bullets;
+# "All rights reserved." before them belongs to the notice.
+for _form, _start, _second, _third in (
+    ("numbered", ["bsd-conditions", "item-1"], ["item-2"], ["item-3"]),
+    ("wrapped", ["bsd-conditions-1"], ["item-2"], ["item-3"]),
+    ("bullets", ["bsd-conditions"], [], []),
+):
+    _two = [*_start, "bsd-source", *_second, "bsd-binary"]
+    for _spdx, _parts in (("BSD-2-Clause", _two), ("BSD-3-Clause", [*_two, *_third, "bsd-names"])):
+        for _name, _before in (("", []), ("-reserved", ["all-rights-reserved"])):
+            RULES[f"{_spdx.lower()}-{_form}{_name}"] = (_spdx, [*_before, *_parts, "bsd-warranty", "bsd-liability"])
+
+# Names of licences in short lines such as "Licensed under the ISC License."
+NAMES = {
+    "MIT": ["the MIT License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
+    "ISC": ["the ISC License"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "Unlicense": ["the Unlicense"],
+    "GPL-2.0-only": ["the GNU General Public License, version 2", "the GNU General Public License v2.0"],
+    "GPL-3.0-only": ["the GNU General Public License, version 3", "the GNU General Public License v3.0"],
+    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"],
+    "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"],
+    "AGPL-3.0-only": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+}
+for _spdx, _names in NAMES.items():
+    for _i, _name in enumerate(_names, 1):
+        for _opening in ("Licensed", "Released", "This work is licensed", "This project is licensed"):
+            _line = f"{_opening} under {_name}."
+            if _line not in SENTENCES.values():
+                _key = f"{_spdx.lower()}-{_opening.lower().replace(' ', '-')}-{_i}"
+                SENTENCES[_key] = _line
+                RULES[_key] = (_spdx, [_key])
+
 
 def _sentence_break(sentences: dict[str, str]) -> str:
     """Sentences end at closing punctuation before white space and at empty lines. A single
     line break may be a wrapped line; it ends a sentence only before the first two words of
-    a known one."""
-    openers = "|".join(sorted({" ".join(s.split()[:2]) for s in sentences.values()}))
+    a known one that begins with a letter."""
+    openers = "|".join(sorted({" ".join(s.split()[:2]) for s in sentences.values() if s[0].isalpha()}))
     return rf"(?<=[.!?])\s+|\n\s*\n\s*|\n(?=(?:{openers})\b)"
 
 

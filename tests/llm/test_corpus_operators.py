@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from attriflow.llm import vector_search, web_archive
 from attriflow.llm.decontamination import benchmark_overlap
 from attriflow.llm.language_id import fit_languages, identify_languages
-from attriflow.llm.licences import SENTENCES, find_licences
+from attriflow.llm.licences import RULES, SENTENCES, find_licences
 from attriflow.llm.near_duplicates import near_duplicates, shingle_set, shingle_sets
 from attriflow.llm.quality import fit_quality, score_quality
 from attriflow.llm.repeated_passages import repeated_passages, without_ranges
@@ -153,6 +153,28 @@ def test_licence_notices(spark):
     assert [(row["doc_id"], row["licence"], row["n_sentences"]) for row in rows] == [(3, "MIT", 1), (4, "Apache-2.0", 4)]
 
 
+def test_every_licence_rule_finds_its_notice(spark):
+    rules = sorted(RULES)
+    texts = ["Some text.\n\n" + "\n\n".join(SENTENCES[s] for s in RULES[rule][1]) + "\n\nMore text." for rule in rules]
+    rows = find_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row["doc_id"], row["licence"], row["n_sentences"]) for row in rows] == [(i, RULES[rule][0], len(RULES[rule][1])) for i, rule in enumerate(rules)]
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "Unlicense"} <= {row["licence"] for row in rows}
+
+
+def test_licence_notices_as_they_are_printed(spark):
+    conditions, source, binary = (SENTENCES[s] for s in ("bsd-conditions", "bsd-source", "bsd-binary"))
+    end = f"{SENTENCES['bsd-warranty']} {SENTENCES['bsd-liability']}".upper()
+    texts = [
+        f"Copyright (c) 2020, Someone\nAll rights reserved.\n\n{conditions}\n\n1. {source}\n\n2. {binary}\n\n{end}",
+        f"{conditions}\n1. {source}\n2. {binary}\n3. {SENTENCES['bsd-names']}\n\n{end}",
+        f"{conditions}\n\n* {source}\n\n* {binary}\n\n{end}",
+        "Copyright 2020 Someone. All rights reserved.",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ]
+    rows = find_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row["doc_id"], row["licence"]) for row in rows] == list(enumerate(["BSD-2-Clause", "BSD-3-Clause", "BSD-2-Clause", "LicenseRef-all-rights-reserved", "MPL-2.0"]))
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.b.org/x/1", "https://www.c.net/p/?utm_source=f#top", "http://c.net/q", None, "c.net/p", "http://org", "http://b.org/x/2?y=1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
