@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
-LEAF = 128
+LEAF = 512
 CHILDREN = 32
 SHARD_ROWS = 10_000
 # Regions are described to every task, so their number is bounded.
@@ -103,21 +103,30 @@ class CoverTree:
         found: list[list[tuple[float, object]]] = [[] for _ in lows]
         least, most = self.balls.bounds(query)
         lows = lows.copy()
-        nodes = [(-most[0], 0)]
+        nodes, step = [(-most[0], 0)], 1
         while nodes and -nodes[0][0] >= lows.min():
-            start, end, children = self.nodes[heapq.heappop(nodes)[1]]
-            for child in children:
-                if ((most[child] >= lows) & (least[child] <= highs)).any():
-                    heapq.heappush(nodes, (-most[child], child))
-            if children:
-                continue
-            scores = self.vectors[start:end] @ query
-            for j in range(len(lows)):
-                at = np.flatnonzero((scores >= lows[j]) & (scores <= highs[j]) & allowed[start:end])
+            # The best leaf comes alone, to narrow the windows; then ever more are verified at once.
+            leaves = []
+            while nodes and len(leaves) < step and -nodes[0][0] >= lows.min():
+                start, end, children = self.nodes[heapq.heappop(nodes)[1]]
+                for child in children:
+                    if ((most[child] >= lows) & (least[child] <= highs)).any():
+                        heapq.heappush(nodes, (-most[child], child))
+                if not children:
+                    leaves.append(slice(start, end))
+            step *= 2
+            if not leaves:
+                break
+            scores = np.concatenate([self.vectors[leaf] @ query for leaf in leaves])
+            ids = np.concatenate([self.ids[leaf] for leaf in leaves])
+            wanted = np.concatenate([allowed[leaf] for leaf in leaves])
+            near = np.flatnonzero((scores >= lows.min()) & (scores <= highs.max()) & wanted)
+            for j in range(len(lows) if len(near) else 0):
+                at = near[(scores[near] >= lows[j]) & (scores[near] <= highs[j])]
                 if len(at) > k:
                     at = at[scores[at] >= np.partition(scores[at], -k - 1)[-k - 1]]
-                if len(at):
-                    both = found[j] + [(scores[i], self.ids[start + i]) for i in at if self.ids[start + i] != own_id]
+                both = found[j] + [(scores[i], ids[i]) for i in at if ids[i] != own_id]
+                if len(both) > len(found[j]):
                     found[j] = sorted(both, key=lambda x: (-x[0], x[1]))[:k]
                     if len(found[j]) == k:
                         lows[j] = max(lows[j], found[j][-1][0])
@@ -221,6 +230,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+@removes_stages
 def hard_negatives(
     rows: DataFrame, is_anchor: Column, id_col: str, vector_col: str, label_col: str, positives: int = 5, negatives: int = 5, percent: int = 80
 ) -> DataFrame:

@@ -3,11 +3,12 @@
 Documents are ranked for each item by the weighted frequencies of the item's terms, dampened
 for long documents. A first pass over the texts keeps the searched terms of each document
 and counts how common they are. Then documents are gone through in shards of bounded size.
-A term's posting list is cut into blocks of similar documents, and each block has a summary:
-for every term the largest value that any document in it has. The summary bounds the score
-of all documents of the block, so a block is only skipped when none of them can be among the
-best. Lists are taken in the order of what they can add; once the remaining ones together
-cannot lift a document into the result, they are left out as a whole. Both rules are exact.
+
+In a shard, documents are grouped by similarity, and every posting list is cut into one block
+for each group. A block stores its largest value. Over all terms, the blocks of a group thus
+hold the coordinatewise maximum of its documents, which bounds the score that any of them
+can have. Groups are visited from the best bound on, and skipped only once the bound is below
+the scores found, so the result is exact.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 
 from attriflow.llm.near_duplicates import list_column
 from attriflow.llm.words import ALPHANUMERIC, mix, word_hashes
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
-BLOCK = 64
-SHARD_POSTINGS = 2_000_000
-SKETCH = 8
+# Documents of a group, on average, and what a shard holds at most before it gets one more batch.
+GROUP = 32
+SHARD_DOCUMENTS = 20_000
+SHARD_POSTINGS = 1_000_000
+SKETCH = 16
 # Items are searched together as long as their terms fit in every task's memory.
 TERMS_AT_ONCE = 2_000_000
 
@@ -39,72 +42,56 @@ class PostingShard:
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray):
         self.ids, self.sizes, self.terms, self.values = ids, sizes, terms, values
         self.starts = np.cumsum(sizes) - sizes
-        order = np.argsort(terms, kind="stable")
-        self.listed = np.repeat(np.arange(len(ids)), sizes)[order]
-        held, first = np.unique(terms[order], return_index=True)
-        self.lists = dict(zip(held.tolist(), zip(first.tolist(), [*first[1:].tolist(), len(terms)])))
-        self.most = dict(zip(held.tolist(), np.maximum.reduceat(values[order], first).tolist())) if len(held) else {}
-        self.blocks: dict[int, tuple[list[np.ndarray], np.ndarray, np.ndarray]] = {}
-        # Random signs of its terms, weighted and added up, show what a document is like.
-        self.sketches = np.zeros((len(ids), SKETCH), np.float32)
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        group = self._groups(owner)
+        self.docs = np.argsort(group, kind="stable")
+        self.ends = np.cumsum(np.bincount(group))
+        keys = (terms << 32) | group[owner]
+        order = np.argsort(keys, kind="stable")
+        keys, first = np.unique(keys[order], return_index=True)
+        self.block_terms, self.block_groups = keys >> 32, keys & 0xFFFFFFFF
+        self.largest = np.maximum.reduceat(values[order], first)
+
+    def _groups(self, owner: np.ndarray) -> np.ndarray:
+        """A number for each document, the same for similar ones. Random signs of its terms,
+        weighted and added up, show what a document is like."""
+        sketches = np.zeros((len(self.ids), SKETCH), np.float32)
+        bits = mix(self.terms.astype(np.uint64))
         for j in range(SKETCH):
-            signs = ((mix(terms.astype(np.uint64)) >> np.uint64(j)) & np.uint64(1)).astype(np.int64) * 2 - 1
-            self.sketches[:, j] = np.bincount(np.repeat(np.arange(len(ids)), sizes), signs * values, len(ids))
+            signs = ((bits >> np.uint64(j)) & np.uint64(1)).astype(np.int64) * 2 - 1
+            sketches[:, j] = np.bincount(owner, signs * self.values, len(self.ids))
+        centres = sketches[::GROUP] / (np.linalg.norm(sketches[::GROUP], axis=1, keepdims=True) + 1e-9)
+        return (sketches @ centres.T).argmax(axis=1)
 
-    def _places(self, docs: np.ndarray) -> np.ndarray:
-        """Where the terms of the documents are, one document after the other."""
+    def _scores(self, docs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         sizes = self.sizes[docs]
-        return np.arange(sizes.sum()) + np.repeat(self.starts[docs] - np.cumsum(sizes) + sizes, sizes)
-
-    def _blocked(self, term: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The blocks of a term's list, made when first needed, with their summaries: sorted keys of
-        block and term, and the largest values."""
-        if term not in self.blocks:
-            start, end = self.lists[term]
-            docs = self.listed[start:end]
-            count = -(-len(docs) // BLOCK)
-            centres = self.sketches[docs[:: max(1, len(docs) // count)][:count]]
-            centres = centres / (np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9)
-            nearest = (self.sketches[docs] @ centres.T).argmax(axis=1)
-            order = np.argsort(nearest, kind="stable")
-            docs, nearest = docs[order], nearest[order]
-            blocks = np.split(docs, np.flatnonzero(np.diff(nearest)) + 1)
-            places = self._places(docs)
-            number = np.repeat(np.arange(len(blocks)), [self.sizes[x].sum() for x in blocks])
-            keys = (number << 32) | self.terms[places]
-            order = np.argsort(keys, kind="stable")
-            keys, first = np.unique(keys[order], return_index=True)
-            self.blocks[term] = blocks, keys, np.maximum.reduceat(self.values[places][order], first)
-        return self.blocks[term]
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, all_weights: np.ndarray, best: list[tuple[int, object]], floor: int, k: int) -> list[tuple[int, object]]:
-        """The ``k`` best (score, id) of ``best`` and these documents from a score of ``floor`` on.
-        ``all_weights`` has the item's ``weights`` at its ``terms`` and 0 elsewhere."""
-        seen = np.zeros(len(self.ids), bool)
-        adds = sorted(((self.most[t] * w, t) for t, w in zip(terms.tolist(), weights.tolist()) if t in self.most), reverse=True)
-        left = sum(add for add, _ in adds)
-        for add, term in adds:
-            if left < floor:
-                break
-            left -= add
-            blocks, keys, largest = self._blocked(term)
-            wanted = (np.arange(len(blocks))[:, None] << 32) | terms
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            bounds = np.where(keys[at] == wanted, largest[at], 0) @ weights
-            for b in np.argsort(-bounds, kind="stable"):
-                if bounds[b] < floor:
-                    break
-                docs = blocks[b][~seen[blocks[b]]]
-                if not len(docs):
-                    continue
-                seen[docs] = True
-                places = self._places(docs)
-                scores = np.add.reduceat(self.values[places] * all_weights[self.terms[places]], np.cumsum(self.sizes[docs]) - self.sizes[docs])
-                good = np.flatnonzero(scores >= floor)
-                if len(good):
-                    best = sorted([*best, *zip(scores[good].tolist(), self.ids[docs[good]].tolist())], key=lambda x: (-x[0], x[1]))[:k]
-                    if len(best) == k:
-                        floor = max(floor, best[-1][0])
+        first = np.cumsum(sizes) - sizes
+        places = np.arange(sizes.sum()) + np.repeat(self.starts[docs] - first, sizes)
+        return np.add.reduceat(self.values[places] * weights[self.terms[places]], first)
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, best: list[tuple[int, object]], floor: int, k: int) -> list[tuple[int, object]]:
+        """The ``k`` best (score, id) of ``best`` and these documents, from a score of ``floor`` on,
+        for an item with ``terms``. ``weights`` has the item's weight of every term."""
+        first, last = np.searchsorted(self.block_terms, terms, "left"), np.searchsorted(self.block_terms, terms, "right")
+        sizes = last - first
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        bounds = np.bincount(self.block_groups[at], self.largest[at] * weights[self.block_terms[at]], len(self.ends))
+        order = np.argsort(-bounds, kind="stable")
+        done, step = 0, 1
+        while done < len(order) and bounds[order[done]] >= floor:
+            # The best group comes alone, to raise the floor; then ever more are scored at once.
+            groups = order[done : done + step]
+            groups = groups[bounds[groups] >= floor]
+            done, step = done + step, step * 2
+            docs = np.concatenate([self.docs[self.ends[g - 1] if g else 0 : self.ends[g]] for g in groups])
+            scores = self._scores(docs, weights) if len(docs) else np.zeros(0, np.int64)
+            good = np.flatnonzero(scores >= floor)
+            if len(good) > k:
+                good = good[scores[good] >= np.partition(scores[good], -k)[-k]]
+            if len(good):
+                best = sorted([*best, *zip(scores[good].tolist(), self.ids[docs[good]].tolist())], key=lambda x: (-x[0], x[1]))[:k]
+                if len(best) == k:
+                    floor = max(floor, best[-1][0])
         return best
 
 
@@ -166,13 +153,15 @@ def _search(counted: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], fl
     kind = counted.schema["id"].dataType.simpleString()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[PostingShard]:
-        held, postings = [], 0
+        held, documents, postings = [], 0, 0
         for batch in batches:
             held.append(batch)
+            documents += batch.num_rows
             postings += len(batch.column(2).flatten())
-            if postings > SHARD_POSTINGS:
-                yield shard(held)
-                held, postings = [], 0
+            if documents > SHARD_DOCUMENTS or postings > SHARD_POSTINGS:
+                if postings:
+                    yield shard(held)
+                held, documents, postings = [], 0, 0
         if postings:
             yield shard(held)
 
@@ -192,7 +181,7 @@ def _search(counted: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], fl
             for i, (own, weight) in enumerate(queries):
                 weights[own] = weight
                 floor = max(floors[i], best[i][-1][0]) if len(best[i]) == k else floors[i]
-                best[i] = part.search(own, weight, weights, best[i], floor, k)
+                best[i] = part.search(own, weights, best[i], floor, k)
                 weights[own] = 0
         rows = [(i, x, score) for i, found in enumerate(best) for score, x in found]
         yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["query", "id", "score"]), schema=schema, preserve_index=False)
@@ -202,6 +191,7 @@ def _search(counted: DataFrame, queries: list[tuple[np.ndarray, np.ndarray]], fl
     return counted.mapInArrow(run, f"query int, id {kind}, score long")
 
 
+@removes_stages
 def rank_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", k: int = 10) -> DataFrame:
     """The ``k`` best documents for each item: the item's id, ``rank`` from 1, the document's id
     and ``score``.
@@ -247,7 +237,7 @@ def _rank_part(texts: DataFrame, terms_of: DataFrame, k: int) -> DataFrame:
 
     def best(part: DataFrame, floors: np.ndarray) -> DataFrame:
         order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-        found = _search(part, queries, floors, len(wanted), docs, max(1, length), k)
+        found = _search(part.where("size(terms) > 0"), queries, floors, len(wanted), docs, max(1, length), k)
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     # What a few documents reach is a floor for the search in all of them.

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attriflow.llm.samples import is_held_out, training_sample
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
 # Word classes that need no training, in English, German, French and Spanish.
 WORDS = {
@@ -166,6 +166,7 @@ def _count_starts(sample: DataFrame) -> DataFrame:
     return counts.agg(*[F.sum(F.when(F.col("part") == i, F.col("texts")).otherwise(0)).alias(f"n{i}") for i in range(2 * FOLDS)])
 
 
+@removes_stages
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 6000, max_insults: int = 20000
 ) -> tuple[dict[str, float], np.ndarray]:

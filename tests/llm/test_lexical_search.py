@@ -34,7 +34,7 @@ def expected(docs, items, k=10):
 
 @pytest.fixture()
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(lexical_search, "BLOCK", 3)
+    monkeypatch.setattr(lexical_search, "GROUP", 3)
     monkeypatch.setattr(lexical_search, "SHARD_POSTINGS", 200)
 
 
