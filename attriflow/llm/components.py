@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def _settled(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg((F.sum("links") + F.max("root")).alias("roles")).where("roles > 1").count() == 0
 
 
+@removes_stages
 def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 60) -> DataFrame:
     """``node``, ``component`` for every node of the undirected ``links``: the component is
     its smallest node.

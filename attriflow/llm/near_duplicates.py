@@ -11,7 +11,8 @@ sets.
 A bucket of m documents is never expanded into its m^2 pairs. Its members are first
 compared with the one that shares most buckets with others, which settles groups of copies
 in m comparisons. Only buckets that still hold unconnected documents are searched further,
-in blocks of bounded size, and yield only the links that connect something new.
+in groups of bounded size where what is connected already is not compared again, and yield
+only the links that connect something new.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attriflow.llm.components import connected_components
 from attriflow.llm.words import distinct, folded, hashed_words, jaccard_at_least, mix, shingles, word_hashes
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
 # 24 bands of 4 coordinates miss a pair of similarity 0.8 with a chance of 3 in a million.
 BANDS = 24
@@ -191,13 +192,34 @@ def _sets(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return nodes.join(texts, "id").select("node", "text").mapInArrow(build, "node binary, hashes binary").dropDuplicates(["node"])
 
 
-def _links_within(rest: DataFrame, percent: int) -> DataFrame:
-    """Links between components that meet in a bucket: enough of them to connect whatever is
-    similar, never all pairs. ``rest`` holds ``band``, ``node``, ``component``, ``hashes`` and
-    the bucket's number of ``blocks``. Each pair of blocks is one group."""
-    dealt = rest.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+def _in_groups(rest: DataFrame) -> DataFrame:
+    """Deal the rows of each bucket (``band``, ``node``, ``component``, ``n_shingles``) into groups
+    of bounded size in which every pair of components meets. Within the largest component
+    nothing is left to find: its rows are ``settled`` and only meet those of the others, so
+    a bucket with many copies and few others makes few more rows than it has."""
+    sizes = rest.groupBy("band", "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("rows", "shingles", "component")).alias("home"), F.sum("rows").alias("rows"), F.sum("shingles").alias("shingles"))
+
+    def blocks(rows: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(rows / BLOCK_ROWS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    sizes = sizes.select(
+        "band",
+        F.col("home.component").alias("home"),
+        blocks(F.col("home.rows"), F.col("home.shingles")).alias("home_blocks"),
+        blocks(F.col("rows") - F.col("home.rows"), F.col("shingles") - F.col("home.shingles")).alias("blocks"),
+    )
+    dealt = rest.join(sizes, "band").withColumn("settled", F.col("component") == F.col("home"))
+    place = F.pmod(F.xxhash64("node"), F.when(F.col("settled"), F.col("home_blocks")).otherwise(F.col("blocks")))
+    dealt = dealt.withColumn("own", (place + F.when(F.col("settled"), F.col("blocks")).otherwise(0)).cast("int"))
+    last = F.col("blocks") + F.when(F.col("settled"), 0).otherwise(F.col("home_blocks")) - 1
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+    return dealt.select("band", "node", "component", "settled", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _links_within(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links between components that meet in a group: enough of them to connect whatever is
+    similar, never all pairs. ``dealt`` holds the rows of :func:`_in_groups` with their ``hashes``."""
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in group["hashes"]]
@@ -208,10 +230,10 @@ def _links_within(rest: DataFrame, percent: int) -> DataFrame:
         ends = np.cumsum(np.bincount(hashes))
         starts = np.concatenate(([0], ends[:-1]))
         part = pd.factorize(group["component"])[0]
-        found, at = [], 0
-        for i, size in enumerate(sizes):
-            mine = hashes[at : at + size]
-            at += size
+        found, first = [], np.cumsum(sizes) - sizes
+        for i in np.flatnonzero(~group["settled"].to_numpy(bool)):
+            size = sizes[i]
+            mine = hashes[first[i] : first[i] + size]
             counts = ends[mine] - starts[mine]
             places = np.arange(counts.sum()) + np.repeat(starts[mine] - np.cumsum(counts) + counts, counts)
             common = np.bincount(holders[places], minlength=len(sets))
@@ -226,6 +248,7 @@ def _links_within(rest: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("band", "low", "high").applyInPandas(search, "a binary, b binary").distinct()
 
 
+@removes_stages
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -260,26 +283,21 @@ def near_duplicates(
     hubs = buckets.join(central, "node").groupBy("band").agg(F.max(F.struct("shared", "node")).alias("hub"))
     pairs = materialize(buckets.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a <> b").distinct(), "pairs")
     links = materialize(_confirmed(pairs, nodes, texts, shingle, percent), "links")
-    groups = materialize(connected_components(links, "a", "b"), "groups")
+    groups = connected_components(links, "a", "b")
 
     labelled = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = labelled.join(nodes.select("node", "n_shingles"), "node")
-    unsettled = labelled.groupBy("band").agg(
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
-    )
+    unsettled = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("node")).alias("members"))
     # Buckets with the same members are searched once.
-    unsettled = unsettled.where("low <> high").groupBy("members", "blocks").agg(F.min("band").alias("band"))
-    rest = materialize(labelled.join(unsettled, "band").select("band", "blocks", "node", "component"), "unsettled")
+    unsettled = unsettled.where("low <> high").groupBy("members").agg(F.min("band").alias("band"))
+    rest = materialize(labelled.join(unsettled, "band").select("band", "node", "component", "n_shingles"), "unsettled")
     sets = _sets(rest.select("node").distinct().join(nodes.select("node", "id"), "node"), texts, shingle)
-    more = materialize(_links_within(rest.join(sets, "node"), percent), "links")
+    more = materialize(_links_within(_in_groups(rest).join(sets, "node"), percent), "links")
 
     placed = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     if not more.isEmpty():
         # Only the components that were found to belong together are gone through again.
-        merged = materialize(connected_components(more, "a", "b").toDF("component", "whole"), "groups")
+        merged = connected_components(more, "a", "b").toDF("component", "whole")
         placed = placed.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     named = placed.join(named, "component").select("node", "component_id")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from attriflow.llm.near_duplicates import list_column, near_duplicates
 from attriflow.llm.words import folded, hashed_words, shingles, sliding_minimum, word_hashes
-from attriflow.session import materialize
+from attriflow.session import materialize, removes_stages
 
 ANCHOR_WORDS = 3
 
@@ -109,6 +109,36 @@ def _in_several(runs: DataFrame) -> DataFrame:
     return materialize(several.select("key", "first"), "shared-runs")
 
 
+@removes_stages
+def _copied_paragraphs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """Byte ranges of the paragraphs that are much the same as an earlier document's, with
+    that document: ``doc``, ``start``, ``end``, ``first``."""
+    lines = materialize(_paragraphs(texts, kind, min_words), "paragraphs")
+    # 10 bands of 3 coordinates miss a pair of similarity 0.8 with a chance of 8 in 10,000.
+    groups = near_duplicates(lines, "place", "text", shingle=5, percent=80, bands=10, rows=3)
+    return groups.where("place.doc <> component_id.doc").select("place.*", F.col("component_id.doc").alias("first"))
+
+
+def _copied_runs(texts: DataFrame, paragraphs: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """Like :func:`_copied_paragraphs`, for runs of ``min_words`` words. What lies in one of the
+    ``paragraphs`` goes with it, so it cannot be the place where a run stays."""
+    short = materialize(_short_runs(texts, kind, min_words), "short-runs").select("doc", F.explode("key").alias("key"))
+    hits = short.join(_in_several(short).select("key"), "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    runs = _full_runs(texts.join(hits, "doc").select("doc", "text", "keys"), kind, min_words)
+    runs = materialize(runs.select("doc", F.arrays_zip("start", "end", "key").alias("runs")), "runs")
+    gone = paragraphs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    left = F.filter("runs", lambda run: ~F.exists("gone", lambda x: (run["start"] < x["end"]) & (run["end"] > x["start"])))
+    runs = runs.join(gone, "doc", "left").select("doc", F.when(F.col("gone").isNull(), F.col("runs")).otherwise(left).alias("runs"))
+    # Written, because Spark splits a very common key only in joins of two plain shuffles.
+    runs = materialize(runs, "runs").select("doc", F.explode("runs").alias("run")).select("doc", "run.*")
+    inner = runs.join(_in_several(runs), "key").where("doc <> first")
+    # No run is shorter than a stretch of this many bytes, so those that start in one overlap.
+    stretch = F.floor(F.col("start") / (2 * min_words - 1))
+    inner = inner.groupBy("doc", stretch.alias("stretch")).agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
+    return inner.select("doc", "start", "end", "first")
+
+
+@removes_stages
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` or more words that an earlier document holds as well.
 
@@ -120,26 +150,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words are runs without ASCII white space, A-Z in lower case. Paragraphs count as the
     same from a Jaccard similarity of 0.8 on five-word shingles, through chains of such
     pairs; passages inside paragraphs have to agree word for word and are reported from their
-    first common word to their last. Repeats within one document are left alone. Texts that are null, empty or shorter than ``min_words`` words have no
-    passages. Rows without an id are ignored; rows that repeat an id count as one document.
+    first common word to their last. Repeats within one document are left alone. Texts that
+    are null, empty or shorter than ``min_words`` words have no passages. Rows without an id
+    are ignored; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     kind = texts.schema["doc"].dataType.simpleString()
-
-    lines = materialize(_paragraphs(texts, kind, min_words), "paragraphs")
-    # 10 bands of 3 coordinates miss a pair of similarity 0.8 with a chance of 8 in 10,000.
-    groups = near_duplicates(lines, "place", "text", shingle=5, percent=80, bands=10, rows=3)
-    whole = groups.where("place.doc <> component_id.doc").select("place.*", F.col("component_id.doc").alias("first"))
-
-    short = materialize(_short_runs(texts, kind, min_words), "short-runs").select("doc", F.explode("key").alias("key"))
-    hits = short.join(_in_several(short).select("key"), "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    runs = materialize(_full_runs(texts.join(hits, "doc").select("doc", "text", "keys"), kind, min_words), "runs")
-    runs = runs.select("doc", F.explode(F.arrays_zip("start", "end", "key")).alias("x")).select("doc", "x.*")
-    inner = runs.join(_in_several(runs), "key").where("doc <> first")
-    # No run is shorter than a stretch of this many bytes, so those that start in one overlap.
-    stretch = F.floor(F.col("start") / (2 * min_words - 1))
-    inner = inner.groupBy("doc", stretch.alias("stretch")).agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
-    inner = inner.select("doc", "start", "end", "first")
+    whole = _copied_paragraphs(texts, kind, min_words)
+    inner = _copied_runs(texts, whole, kind, min_words)
 
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

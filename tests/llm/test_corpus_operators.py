@@ -203,3 +203,36 @@ def test_archives_restore_pages(spark, scratch):
 @pytest.mark.parametrize("operator", [near_duplicates, repeated_passages, find_licences, lambda d: identify_languages(d, fit_languages(d)), lambda d: encode_texts(d, read_model())])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, []).where("doc_id < 0")).count() == 0
+
+
+def test_passages_never_lose_their_last_copy(spark):
+    r = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    paragraph, passage = sentences(r, words, 400), sentences(r, words, 60)
+    half = paragraph.split()
+    changed = " ".join(half[:200] + passage.split() + half[200:])
+    # The second document's paragraph goes, and with it its copy of the passage.
+    texts = [paragraph, changed, f"Before. {passage} After."]
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert [(x["doc_id"], x["start"], x["end"], x["first_id"]) for x in rows] == [(1, 0, len(changed), 0)]
+
+
+def test_crowded_buckets_make_rows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(module := __import__("attriflow.llm.near_duplicates", fromlist=["x"]), "BLOCK_ROWS", 50)
+    rows = []
+    for copies in (500, 2000):
+        members = [("b", f"n{i}", "big", 100) for i in range(copies)] + [("b", f"o{i}", f"c{i}", 100) for i in range(3)]
+        rows.append(module._in_groups(spark.createDataFrame(members, "band string, node string, component string, n_shingles long")).count())
+    assert rows[1] < 4.2 * rows[0] and rows[1] < 2200
+
+
+def test_only_results_are_left_behind(spark):
+    root = spark.conf.get("spark.checkpoint.dir") + "/attriflow"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    r = random.Random(9)
+    shared = sentences(r, [f"w{i}" for i in range(500)], 90)
+    assert repeated_passages(documents(spark, [shared, shared + " x", "other"])).count() == 1
+    assert len(set(os.listdir(root)) - before) == 1
+    with pytest.raises(Exception):
+        near_duplicates(documents(spark, ["a"]).withColumn("text", F.raise_error(F.lit("no text"))))
+    assert len(set(os.listdir(root)) - before) == 1
