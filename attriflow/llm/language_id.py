@@ -146,18 +146,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return docs.select(id_col, text_col).mapInArrow(predict, f"`{id_col}` {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with the prediction filled in where
-    ``lang_col`` is null. Texts that are null or have no letter go."""
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang", sure: float = 0.9) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with the prediction in ``lang_col`` where
+    that is null or where the score is at least ``sure``. Texts that are null or have no letter go."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([shared.value.predict(text.as_py())[0] for text in batch.column(text_at)], pa.string())
-            known = batch.column(lang_at)
-            filled = batch.set_column(lang_at, batch.schema.field(lang_at), pc.coalesce(known, found.cast(known.type)))
-            yield filled.filter(pc.not_equal(found, UNKNOWN))
+            # Some texts at a time, so that long ones do not pile up.
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [shared.value.predict(text.as_py()) for text in part.column(text_at)]
+                known = part.column(lang_at)
+                best = pa.array([x[0] for x in found], pa.string()).cast(known.type)
+                filled = pc.if_else(pc.or_(pc.is_null(known), pa.array([x[1] >= sure for x in found], pa.bool_())), best, known)
+                filled = part.set_column(lang_at, part.schema.field(lang_at), filled)
+                yield filled.filter(pa.array([x[0] != UNKNOWN for x in found], pa.bool_()))
 
     return docs.mapInArrow(select, docs.schema)
 

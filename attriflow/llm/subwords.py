@@ -9,7 +9,7 @@ if merging would keep its piece next to the one before, and is closed otherwise;
 one path is then open, the one that merging yields.
 
 Pieces never reach across the start of a word, so words are encoded one by one, and each
-worker remembers the words it has seen.
+task remembers some of the words it has seen.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 SPACE = "▁"
-REMEMBERED = 800_000
+# Words, and pairs of pieces, that a task remembers.
+REMEMBERED = 100_000
 
 
 class PieceTransducer:
@@ -170,6 +171,11 @@ class PieceTransducer:
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
+    def forget(self) -> None:
+        """Drop the remembered words, which would stay in memory with the process."""
+        self.known.clear()
+        self.apart.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The normalised text that the ids stand for, without the space put before it."""
         text = b"".join([self.spelled[i] for i in ids.tolist()]).decode("utf-8", "replace")
@@ -214,6 +220,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                 restored = pa.array([None if x is None else coder.decode(i) == x for x, i in zip(texts, ids)], pa.bool_())
                 lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=missing)
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(sizes, pa.int32()), restored], [id_col, "ids", "n_pieces", "restored"])
+        coder.forget()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, ids array<int>, n_pieces int, restored boolean")
