@@ -10,6 +10,7 @@ HR = "hr_records"
 SURVEY = "climate_survey"
 SCORES = "score_log"
 METRICS = "model_metrics"
+DELIVERIES = "hr_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,6 +49,11 @@ def read_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, METRICS)
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports of new and changed HR records, one whole file a row."""
+    return read_input(spark, data_dir, DELIVERIES)
+
+
 # Raw column layouts of the two inputs, in file order (name, Spark SQL type).
 HR_LAYOUT = (
     ("EmployeeNumber", "bigint"), ("Age", "int"), ("Attrition", "string"), ("BusinessTravel", "string"),
