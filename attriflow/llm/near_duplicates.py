@@ -213,8 +213,14 @@ def _in_groups(rest: DataFrame) -> DataFrame:
     place = F.pmod(F.xxhash64("node"), F.when(F.col("settled"), F.col("home_blocks")).otherwise(F.col("blocks")))
     dealt = dealt.withColumn("own", (place + F.when(F.col("settled"), F.col("blocks")).otherwise(0)).cast("int"))
     last = F.col("blocks") + F.when(F.col("settled"), 0).otherwise(F.col("home_blocks")) - 1
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
-    return dealt.select("band", "node", "component", "settled", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    large = dealt.where("blocks + home_blocks > 2").withColumn("other", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+    # Most buckets are small; many of them together make one group.
+    rows, shingles = rest.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    packs = max(1, -(-rows // BLOCK_ROWS), -(-shingles // BLOCK_SHINGLES))
+    small = dealt.where("blocks + home_blocks <= 2").withColumn("band", F.pmod(F.xxhash64("band"), F.lit(packs)))
+    small = small.withColumns({"own": F.lit(-1), "other": F.lit(-1)})
+    both = large.withColumn("band", F.xxhash64("band")).unionByName(small)
+    return both.select("band", "node", "component", "settled", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def _links_within(dealt: DataFrame, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attriflow.llm.near_duplicates import list_column, near_duplicates
@@ -102,11 +102,12 @@ def _full_runs(texts: DataFrame, kind: str, min_words: int) -> DataFrame:
     return texts.mapInArrow(runs, f"doc {kind}, start array<int>, end array<int>, key array<long>")
 
 
-def _in_several(runs: DataFrame) -> DataFrame:
-    """The keys that more than one document has, with the first of these."""
-    several = runs.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first <> last")
+def _in_several(runs: DataFrame, stays: Column | None = None) -> DataFrame:
+    """The keys that more than one document has, with the first of these whose run stays."""
+    first = F.min("doc") if stays is None else F.min(F.when(stays, F.col("doc")))
+    several = runs.groupBy("key").agg(first.alias("first"), F.min("doc").alias("low"), F.max("doc").alias("high"))
     # Written, because Spark splits a very common key only in joins of two plain shuffles.
-    return materialize(several.select("key", "first"), "shared-runs")
+    return materialize(several.where("low <> high and first is not null").select("key", "first"), "shared-runs")
 
 
 @removes_stages
@@ -127,11 +128,11 @@ def _copied_runs(texts: DataFrame, paragraphs: DataFrame, kind: str, min_words:
     runs = _full_runs(texts.join(hits, "doc").select("doc", "text", "keys"), kind, min_words)
     runs = materialize(runs.select("doc", F.arrays_zip("start", "end", "key").alias("runs")), "runs")
     gone = paragraphs.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    left = F.filter("runs", lambda run: ~F.exists("gone", lambda x: (run["start"] < x["end"]) & (run["end"] > x["start"])))
-    runs = runs.join(gone, "doc", "left").select("doc", F.when(F.col("gone").isNull(), F.col("runs")).otherwise(left).alias("runs"))
+    stays = lambda run: F.coalesce(~F.exists("gone", lambda x: (run["start"] < x["end"]) & (run["end"] > x["start"])), F.lit(True))
+    runs = runs.join(gone, "doc", "left").select("doc", F.transform("runs", lambda run: run.withField("stays", stays(run))).alias("runs"))
     # Written, because Spark splits a very common key only in joins of two plain shuffles.
     runs = materialize(runs, "runs").select("doc", F.explode("runs").alias("run")).select("doc", "run.*")
-    inner = runs.join(_in_several(runs), "key").where("doc <> first")
+    inner = runs.join(_in_several(runs, F.col("stays")), "key").where("doc <> first")
     # No run is shorter than a stretch of this many bytes, so those that start in one overlap.
     stretch = F.floor(F.col("start") / (2 * min_words - 1))
     inner = inner.groupBy("doc", stretch.alias("stretch")).agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
