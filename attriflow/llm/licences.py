@@ -152,13 +152,55 @@ for _spdx, _names in NAMES.items():
                 SENTENCES[_key] = _line
                 RULES[_key] = (_spdx, [_key])
 
+# SPDX lines name a licence by its identifier, some by one that is now deprecated, or give a
+# choice or an exception.
+SPDX_LINE = "SPDX-License-Identifier:"
+SPDX = {spdx: spdx for spdx, _ in RULES.values() if not spdx.startswith("LicenseRef")} | {
+    "BSL-1.0": "BSL-1.0",
+    "EPL-2.0": "EPL-2.0",
+    "Zlib": "Zlib",
+    "GPL-2.0": "GPL-2.0-only",
+    "GPL-3.0": "GPL-3.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3.0": "LGPL-3.0-only",
+    "AGPL-3.0": "AGPL-3.0-only",
+    "MIT OR Apache-2.0": "MIT OR Apache-2.0",
+    "Apache-2.0 OR MIT": "MIT OR Apache-2.0",
+    "Apache-2.0 WITH LLVM-exception": "Apache-2.0 WITH LLVM-exception",
+    "GPL-2.0 WITH Linux-syscall-note": "GPL-2.0-only WITH Linux-syscall-note",
+    "GPL-2.0-only WITH Linux-syscall-note": "GPL-2.0-only WITH Linux-syscall-note",
+}
+for _named, _spdx in SPDX.items():
+    _key = f"spdx-{_named.lower().replace(' ', '-')}"
+    SENTENCES[_key] = f"{SPDX_LINE} {_named}"
+    RULES[_key] = (_spdx, [_key])
+
+# Marks that begin the lines of a comment in source files.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--)[ \t]*"
+
+# Places where notices carry a name of their own, and the wording that SENTENCES has there.
+NAMED = {
+    "neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors": "Neither the name of the copyright holder nor the names of its contributors",
+    "this software is provided by .{1,200}? and contributors": "This software is provided by the copyright holders and contributors",
+    "in no event shall .{1,200}? or contributors be liable": "In no event shall the copyright holder or contributors be liable",
+    rf"({SPDX_LINE}\s*[a-z0-9.-]+)\+": "$1-or-later",
+}
+
 
 def _sentence_break(sentences: dict[str, str]) -> str:
-    """Sentences end at closing punctuation before white space and at empty lines. A single
-    line break may be a wrapped line; it ends a sentence only before the first two words of
-    a known one that begins with a letter."""
-    openers = "|".join(sorted({" ".join(s.split()[:2]) for s in sentences.values() if s[0].isalpha()}))
-    return rf"(?<=[.!?])\s+|\n\s*\n\s*|\n(?=(?:{openers})\b)"
+    """Sentences end at closing punctuation before white space, at empty lines and at the end
+    of an SPDX line. Another single line break may be a wrapped line; it ends a sentence only
+    before the first two words of a known one that begins with a letter."""
+    openers = "|".join(sorted({" ".join(s.partition(":")[0].split()[:2]) for s in sentences.values() if s[0].isalpha()}))
+    return rf"(?<=[.!?])\s+|\n\s*\n\s*|\n(?=(?:{openers})\b)|(?<={SPDX_LINE}[^\n]{{1,100}})\n"
+
+
+def _common_wording(text: Column) -> Column:
+    """The text without comment marks, and with one wording where notices carry names."""
+    text = F.regexp_replace(text, COMMENT_MARKS, "")
+    for pattern, wording in NAMED.items():
+        text = F.regexp_replace(text, "(?is)" + pattern.replace(" ", r"\s+"), wording)
+    return text
 
 
 def normalised(sentence: Column) -> Column:
@@ -180,6 +222,9 @@ def find_licences(
     """One row per licence notice: the id, ``licence`` (SPDX identifier), ``rule``,
     ``first_sentence`` (its number in the text, from 0) and ``n_sentences``.
 
+    Notices are also found in the comments of source files, with the name of an organisation in
+    the BSD conditions, and as SPDX lines.
+
     A notice that lies within a longer one is not reported. Documents without a notice, with
     a null or empty text or without an id have no row. Rows that repeat an id count as one
     document, so equal copies are reported once.
@@ -190,7 +235,7 @@ def find_licences(
     steps = [(rule, spdx, i, s, len(parts)) for rule, (spdx, parts) in rules.items() for i, s in enumerate(parts)]
     ordered = F.broadcast(_constants(spark, steps, ["rule", "licence", "step", "sentence", "n_sentences"]))
 
-    cut = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), _sentence_break(sentences))).alias("place", "wording"))
+    cut = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(_common_wording(F.col(text_col)), _sentence_break(sentences))).alias("place", "wording"))
     found = cut.where("id is not null").select("id", "place", normalised(F.col("wording")).alias("wording")).join(known, "wording")
     # The sentences of a rule agree on where the rule starts.
     starts = found.join(ordered, "sentence").withColumn("start", F.col("place") - F.col("step"))

@@ -161,6 +161,25 @@ def test_every_licence_rule_finds_its_notice(spark):
     assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "MPL-2.0", "ISC", "Unlicense"} <= {row["licence"] for row in rows}
 
 
+def test_licence_notices_in_source_files(spark):
+    mit = "\n".join(SENTENCES[s] for s in RULES["mit-text"][1]).replace("restriction, ", "restriction,\n")
+    bsd = "\n".join(SENTENCES[s] for s in ["bsd-conditions", "item-1", "bsd-source", "item-2", "bsd-binary", "item-3", "bsd-names", "bsd-warranty", "bsd-liability"])
+    bsd = bsd.replace("1.\n", "1. ").replace("2.\n", "2. ").replace("3.\n", "3. ")
+    texts = [
+        "/*\n * Copyright (c) 2020 A. Person\n *\n * " + mit.replace("\n", "\n * ") + "\n */\nint main() {}",
+        "# " + mit.replace("\n", "\n# ") + "\nimport os",
+        bsd.replace("the copyright holder nor", "Example Inc. nor"),
+        "// " + bsd.replace("the copyright holder nor", "the\n// Example University nor").replace("the copyright holders and", "the regents and").replace("the copyright holder or", "the regents or"),
+        "#!/bin/sh\n# SPDX-License-Identifier: Apache-2.0\nset -e",
+        "/* SPDX-License-Identifier: GPL-2.0+ */\n#include <stdio.h>",
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\r\nfn main() {}",
+        "Put an SPDX-License-Identifier: line first. Neither the name of the file nor the names of its owners matter.",
+    ]
+    rows = find_licences(documents(spark, texts)).orderBy("doc_id").collect()
+    licences = ["MIT", "MIT", "BSD-3-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-or-later", "MIT OR Apache-2.0"]
+    assert [(row["doc_id"], row["licence"]) for row in rows] == list(enumerate(licences))
+
+
 def test_licence_notices_as_they_are_printed(spark):
     conditions, source, binary = (SENTENCES[s] for s in ("bsd-conditions", "bsd-source", "bsd-binary"))
     end = f"{SENTENCES['bsd-warranty']} {SENTENCES['bsd-liability']}".upper()
