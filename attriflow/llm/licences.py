@@ -7,6 +7,8 @@ where the identifiers of one of its rules follow each other in order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,12 +180,15 @@ for _named, _spdx in SPDX.items():
 # Marks that begin the lines of a comment in source files.
 COMMENT_MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--)[ \t]*"
 
-# Places where notices carry a name of their own, and the wording that SENTENCES has there.
+# Places where notices carry a name of their own, and the wording that SENTENCES has there, by
+# a word that all such places hold: texts without it need no search.
 NAMED = {
-    "neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors": "Neither the name of the copyright holder nor the names of its contributors",
-    "this software is provided by .{1,200}? and contributors": "This software is provided by the copyright holders and contributors",
-    "in no event shall .{1,200}? or contributors be liable": "In no event shall the copyright holder or contributors be liable",
-    rf"({SPDX_LINE}\s*[a-z0-9.-]+)\+": "$1-or-later",
+    "contributors": {
+        "neither the names? of .{1,200}? nor the names of (?:its|their|any) contributors": "Neither the name of the copyright holder nor the names of its contributors",
+        "this software is provided by .{1,200}? and contributors": "This software is provided by the copyright holders and contributors",
+        "in no event shall .{1,200}? or contributors be liable": "In no event shall the copyright holder or contributors be liable",
+    },
+    SPDX_LINE.lower(): {rf"({SPDX_LINE}\s*[a-z0-9.-]+)\+": "$1-or-later"},
 }
 
 
@@ -192,15 +197,18 @@ def _sentence_break(sentences: dict[str, str]) -> str:
     of an SPDX line. Another single line break may be a wrapped line; it ends a sentence only
     before the first two words of a known one that begins with a letter."""
     openers = "|".join(sorted({" ".join(s.partition(":")[0].split()[:2]) for s in sentences.values() if s[0].isalpha()}))
-    return rf"(?<=[.!?])\s+|\n\s*\n\s*|\n(?=(?:{openers})\b)|(?<={SPDX_LINE}[^\n]{{1,100}})\n"
+    return rf"(?<=[.!?])\s+|\n\s*\n\s*|\n(?=(?:{openers})\b)|\n(?<={SPDX_LINE}[^\n]{{1,100}}\n)"
 
 
 def _common_wording(text: Column) -> Column:
     """The text without comment marks, and with one wording where notices carry names."""
-    text = F.regexp_replace(text, COMMENT_MARKS, "")
-    for pattern, wording in NAMED.items():
-        text = F.regexp_replace(text, "(?is)" + pattern.replace(" ", r"\s+"), wording)
-    return text
+    common, lower = F.regexp_replace(text, COMMENT_MARKS, ""), F.lower(text)
+    for word, places in NAMED.items():
+        replaced = common
+        for pattern, wording in places.items():
+            replaced = F.regexp_replace(replaced, "(?is)" + pattern.replace(" ", r"\s+"), wording)
+        common = F.when(lower.contains(word), replaced).otherwise(common)
+    return common
 
 
 def normalised(sentence: Column) -> Column:
@@ -208,8 +216,9 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _constants(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
-    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows])))
+def _constants(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of constants, read from one literal so that the plan stays small."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
 def find_licences(
@@ -231,9 +240,14 @@ def find_licences(
     """
     spark = docs.sparkSession
     # These tables are constants of the call, a few rows each.
-    known = F.broadcast(_constants(spark, list(sentences.items()), ["sentence", "wording"]).select("sentence", normalised(F.col("wording")).alias("wording")))
-    steps = [(rule, spdx, i, s, len(parts)) for rule, (spdx, parts) in rules.items() for i, s in enumerate(parts)]
-    ordered = F.broadcast(_constants(spark, steps, ["rule", "licence", "step", "sentence", "n_sentences"]))
+    known = _constants(spark, [{"sentence": name, "wording": wording} for name, wording in sentences.items()], "sentence: string, wording: string")
+    known = F.broadcast(known.select("sentence", normalised(F.col("wording")).alias("wording")))
+    steps = [
+        {"rule": rule, "licence": spdx, "step": i, "sentence": s, "n_sentences": len(parts)}
+        for rule, (spdx, parts) in rules.items()
+        for i, s in enumerate(parts)
+    ]
+    ordered = F.broadcast(_constants(spark, steps, "rule: string, licence: string, step: int, sentence: string, n_sentences: int"))
 
     cut = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(_common_wording(F.col(text_col)), _sentence_break(sentences))).alias("place", "wording"))
     found = cut.where("id is not null").select("id", "place", normalised(F.col("wording")).alias("wording")).join(known, "wording")
