@@ -180,6 +180,32 @@ def roc_curve(tt: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return starts.unionByName(points)
 
 
+def cost_thresholds(tt: DataFrame, ratios: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and cost ratio: the threshold with the lowest ``cost``, where a missed positive
+    costs ``ratio`` and a needlessly flagged negative 1. On a tie the one that flags fewest; a
+    null threshold flags nobody. ``saving`` compares it with the cheaper of flagging all and none.
+
+    All ratios are searched in one aggregate, combined before the shuffle."""
+
+    def choice(ratio: int, threshold: Column, tp: Column, fp: Column) -> Column:
+        missed = F.col("P") - tp
+        return F.struct(
+            (F.lit(ratio) * missed + fp).alias("cost"), (tp + fp).alias("flagged"), threshold.alias("threshold"), missed.alias("missed"), fp.alias("needless")
+        )
+
+    found = [F.min(choice(ratio, F.col("t"), F.col("tp"), F.col("fp"))).alias(f"best_{ratio}") for ratio in ratios]
+    best = tt.groupBy(*by, "P", "N").agg(*found)
+    none = F.lit(0).cast("bigint")
+    options = [
+        F.struct(F.lit(ratio).alias("ratio"), F.least(F.col(f"best_{ratio}"), choice(ratio, F.lit(None).cast(D), none, none)).alias("best"))
+        for ratio in ratios
+    ]
+    saving = F.least(F.col("ratio") * F.col("P"), F.col("N")) - F.col("best.cost")
+    return best.select(*by, "P", "N", F.inline(F.array(*options))).select(
+        *by, "ratio", "best.threshold", "best.flagged", "best.missed", "best.needless", "best.cost", saving.alias("saving")
+    )
+
+
 def threshold_for_recall(tt: DataFrame, target: float, by: Sequence[str] = ()) -> DataFrame:
     """The highest score whose recall reaches ``target``, with recall, precision and the
     number of rows flagged there. Groups without positives give no row."""

@@ -198,6 +198,21 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     )
 
 
+def retention_curves(df: DataFrame, groupings: Sequence[tuple[str, str | None]], years: str, label: str) -> DataFrame:
+    """The share still there after each year, per segment of each ``(name, column)`` grouping (no
+    column: one segment, null). Rows that have not left count up to their present years and then
+    drop out of those at risk. Rows without ``years`` or ``label`` are left out."""
+    segments = [F.struct(F.lit(name).alias("grouping"), (F.col(c) if c else F.lit(None)).cast("string").alias("segment")) for name, c in groupings]
+    known = df.where(F.col(years).isNotNull() & F.col(label).isNotNull())
+    counts = known.select(F.col(years).alias("years"), F.col(label).alias("_label"), F.inline(F.array(*segments)))
+    counts = counts.groupBy("grouping", "segment", "years").agg(F.count("*").alias("n"), F.count_if(F.col("_label") == 1).alias("left"))
+    # From here on a segment has one row for each distinct number of years.
+    segment = Window.partitionBy("grouping", "segment").orderBy("years")
+    at_risk = F.sum("n").over(segment.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    retained = F.product(F.lit(1.0) - F.col("left") / F.col("at_risk")).over(segment.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.withColumn("at_risk", at_risk).select("grouping", "segment", "years", "at_risk", "left", retained.alias("retained"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (give a full tie-break), numbered from 1.
 

@@ -95,6 +95,12 @@ def attrition_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rate_rollup(f, ["Department", "OverTime", "income_band"], P.LABEL)
 
 
+def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long employees stay: the share still employed after each year at the company,
+    overall and by department, role and overtime."""
+    return profile.retention_curves(feature_table(spark, data_dir), [("all", None), *SEGMENT_KPIS], "YearsAtCompany", P.LABEL)
+
+
 def survey_answer_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.answer_rates(feature_table(spark, data_dir), P.SURVEY_COLUMNS, P.LABEL)
 
@@ -154,6 +160,21 @@ FROM f"""
     for y in P.CORRELATION_COLUMNS
 )
 
+RETENTION_CURVES_SQL = FEATURE_TABLE_SQL + """,
+known AS (SELECT * FROM f WHERE attrition_label IS NOT NULL AND YearsAtCompany IS NOT NULL),
+long AS (
+  SELECT 'all' AS grouping, CAST(NULL AS VARCHAR) AS segment, YearsAtCompany AS years, attrition_label AS label FROM known
+  UNION ALL SELECT 'department', Department, YearsAtCompany, attrition_label FROM known
+  UNION ALL SELECT 'jobrole', JobRole, YearsAtCompany, attrition_label FROM known
+  UNION ALL SELECT 'overtime', OverTime, YearsAtCompany, attrition_label FROM known
+),
+counts AS (SELECT grouping, segment, years, count(*) AS n, count(*) FILTER (WHERE label = 1) AS gone FROM long GROUP BY ALL),
+risks AS (SELECT *, sum(n) OVER (PARTITION BY grouping, segment ORDER BY years DESC) AS at_risk FROM counts)
+SELECT grouping, segment, years, CAST(at_risk AS BIGINT) AS at_risk, gone AS "left",
+       product(1.0::DOUBLE - gone::DOUBLE / at_risk) OVER (PARTITION BY grouping, segment ORDER BY years) AS retained
+FROM risks
+"""
+
 FEATURE_PREVIEW_SQL = FEATURE_TABLE_SQL + """
 SELECT *, (SELECT count(*) FROM f) AS total_rows FROM f ORDER BY EmployeeNumber ASC NULLS LAST LIMIT 5
 """

@@ -77,6 +77,12 @@ def threshold_for_recall(spark: SparkSession, data_dir: str, target: float = P.R
     return E.threshold_for_recall(run_thresholds(spark, data_dir), target, by=RUN)
 
 
+def cost_thresholds(spark: SparkSession, data_dir: str, ratios: tuple[int, ...] = P.COST_RATIOS) -> DataFrame:
+    """Each run's cheapest threshold, when a missed leaver costs as much as ``ratio`` needless
+    retention talks."""
+    return E.cost_thresholds(run_thresholds(spark, data_dir), ratios, by=RUN)
+
+
 def summarize_scores(tt: DataFrame, by: list[str]) -> DataFrame:
     """ROC-AUC, average precision, best F1 with its threshold and the lagged threshold, per
     group, all from one threshold table (written once, then read by the four metrics)."""
@@ -201,6 +207,17 @@ SELECT run_id, t AS threshold, CAST(tp AS DOUBLE) / P AS recall, CAST(tp AS DOUB
 FROM hit WHERE rk = 1
 """
 
+COST_THRESHOLDS_SQL = SCORED_RUNS_SQL + """,
+candidates AS (
+  SELECT run_id, t, tp + fp AS flagged, P - tp AS missed, fp AS needless, P, N FROM tt
+  UNION ALL SELECT run_id, NULL, 0, max(P), 0, max(P), max(N) FROM tt GROUP BY run_id
+),
+priced AS (SELECT *, ratio * missed + needless AS cost FROM candidates, (VALUES (1), (2), (5), (10), (20)) r(ratio))
+SELECT run_id, ratio, t AS threshold, CAST(flagged AS BIGINT) AS flagged, CAST(missed AS BIGINT) AS missed,
+       CAST(needless AS BIGINT) AS needless, CAST(cost AS BIGINT) AS cost, CAST(least(ratio * P, N) - cost AS BIGINT) AS saving
+FROM priced QUALIFY row_number() OVER (PARTITION BY run_id, ratio ORDER BY cost, flagged) = 1
+"""
+
 PR_CURVE_BY_RUN_SQL = SCORED_RUNS_SQL + """
 SELECT run_id, CAST(m - idx AS INTEGER) AS point, t AS threshold,
        CAST(tp AS DOUBLE) / (tp + fp) AS precision, CAST(tp AS DOUBLE) / P AS recall

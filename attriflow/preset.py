@@ -89,4 +89,6 @@ FOREST_TREES_HOLDOUT = 400
 MLP_HIDDEN = (64, 32)
 MLP_MAX_EPOCHS = 120
 DEFAULT_THRESHOLD = 0.5
+# How many needless retention talks cost as much as one missed leaver.
+COST_RATIOS = (1, 2, 5, 10, 20)
 RECALL_TARGET = 0.8

@@ -23,6 +23,8 @@ PAIRS = {
     "best_f1_threshold_by_run": (run_evaluation.best_f1_threshold_by_run, run_evaluation.BEST_F1_THRESHOLD_BY_RUN_SQL),
     "score_summary_by_run": (run_evaluation.score_summary_by_run, run_evaluation.SCORE_SUMMARY_BY_RUN_SQL),
     "threshold_for_recall": (run_evaluation.threshold_for_recall, run_evaluation.THRESHOLD_FOR_RECALL_SQL),
+    "cost_thresholds": (run_evaluation.cost_thresholds, run_evaluation.COST_THRESHOLDS_SQL),
+    "retention_curves": (profiles.retention_curves, profiles.RETENTION_CURVES_SQL),
     "kpi_tables": (profiles.kpi_tables, profiles.KPI_TABLES_SQL),
     "class_balance": (profiles.class_balance, profiles.CLASS_BALANCE_SQL),
     "top_roles_by_rate": (profiles.top_roles_by_rate, profiles.TOP_ROLES_BY_RATE_SQL),
