@@ -16,7 +16,7 @@ from attriflow.session import materialize, new_workspace, removes_stages
 from attriflow.sources import inputs
 from attriflow.sources.files import FILE_ORDER
 from attriflow.sources.models import load_bundle
-from attriflow.sources.publish import latest_version, read_published, replace_model_rows, write_version
+from attriflow.sources.publish import latest_version, read_slices, write_version
 
 HR_COLUMNS = [name for name, _ in inputs.HR_LAYOUT]
 
@@ -51,13 +51,12 @@ def hr_delivery_merge(spark: SparkSession, data_dir: str, tables: str | None = N
     return spark.read.parquet(f"{folder}/master").select(*HR_COLUMNS, "file_id")
 
 
-def update_predictions(preds: DataFrame, table: str, model_name: str) -> None:
-    """Insert or replace single employees' rows of one model in a published predictions table.
+def update_predictions(preds: DataFrame, tables: str, model_name: str) -> None:
+    """Insert or replace single employees' rows of one model in the published predictions.
     All its other rows, and all other models, stay as they are."""
-    own = read_published(preds.sparkSession, table, PREDICTIONS_SCHEMA).where(F.col("model_name") == model_name)
+    own = read_slices(preds.sparkSession, tables, "predictions", PREDICTIONS_SCHEMA).where(F.col("model_name") == model_name)
     rest = own.join(preds.select("employee_number"), "employee_number", "left_anti")
-    # Written first: a table cannot be replaced while it is read.
-    replace_model_rows(materialize(rest.unionByName(preds.select(*own.columns)), "slice"), table)
+    write_version({"predictions": rest.unionByName(preds.select(*own.columns))}, tables, slices="model_name")
 
 
 @removes_stages
@@ -84,7 +83,7 @@ def score_deliveries(spark: SparkSession, data_dir: str, trained: str | None = N
     scored = ML.score(bundle.pipeline, changed, [P.KEY]).withColumnRenamed(P.KEY, "employee_number")
     scored = materialize(scored.withColumn("pred", (F.col("proba") >= bundle.threshold).cast("int")), "scored")
     published = scored.withColumns({"run_id": F.lit(None).cast("string"), "model_name": F.lit(model_name)})
-    update_predictions(published, f"{tables}/predictions", model_name)
+    update_predictions(published, tables, model_name)
 
     exported = inputs.read_hr(spark, data_dir).select(F.col(P.KEY).alias("employee_number"), F.lit("changed").alias("change")).distinct()
     before = logged.where(F.col("model_name") == model_name).select("employee_number", F.col("proba").alias("previous_proba"))

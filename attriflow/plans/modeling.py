@@ -108,7 +108,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ML.importances(spark, _fit("RF", labelled(spark, data_dir)))
+    return ML.importances(spark, _fit("RF", labelled(spark, data_dir), forest_rows=P.FOREST_CV_ROWS))
 
 
 def fold_scores(train: DataFrame, name: str) -> DataFrame:
@@ -212,19 +212,20 @@ def cv_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_cv(spark, data_dir, "RF", new_workspace(spark, "cv_train_forest"))
 
 
-HOLDOUT_MODELS = (("logreg", "LogReg", P.FOREST_TREES_HOLDOUT), ("rf", "RF", P.FOREST_TREES_HOLDOUT), ("mlp", "MLP", 0))
+HOLDOUT_MODELS = (("logreg", "LogReg"), ("rf", "RF"), ("mlp", "MLP"))
 
 
-def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_model_comparison(spark: SparkSession, data_dir: str, outputs: str | None = None, trees: int = P.FOREST_TREES_HOLDOUT) -> DataFrame:
     """Fit each model on the 80% split, compare on the 20% test rows, mark the best by
-    ROC-AUC (first listed on a tie) and tune its threshold on the test scores."""
-    workspace = new_workspace(spark, "holdout_comparison")
+    ROC-AUC (first listed on a tie) and tune its threshold on the test scores. Writes the test
+    scores, the best model and the metric records under ``outputs``."""
+    workspace = outputs or new_workspace(spark, "holdout_comparison")
     train = labelled(spark, data_dir)
     split = materialize(V.stratified_split(train, P.LABEL, P.KEY, P.TEST_FRACTION, P.SEED))
     fit_rows, test_rows = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
     def fit(item):
-        order, (short, name, trees) = item
-        model = _fit(name, fit_rows, trees=trees or P.FOREST_TREES_CV)
+        order, (short, name) = item
+        model = _fit(name, fit_rows, trees=trees, forest_rows=P.FOREST_CV_ROWS)
         s = ML.score(model.pipeline, test_rows, [P.KEY, P.LABEL]).select(
             F.lit(short).alias("model_name"), F.lit(order).alias("_order"), P.KEY, F.col(P.LABEL).alias("label"), "proba"
         )
@@ -324,7 +325,7 @@ def feature_effects(spark: SparkSession, data_dir: str, model_name: str) -> Data
         table = ML.coefficients(spark, _fit("LogReg", train)).where(F.col("position") >= 0)
         value = F.col("coefficient")
     elif model_name == "RF":
-        table = ML.importances(spark, _fit("RF", train))
+        table = ML.importances(spark, _fit("RF", train, forest_rows=P.FOREST_CV_ROWS))
         value = F.col("importance")
     else:
         raise ValueError(f"unknown model name {model_name!r}")

@@ -82,7 +82,7 @@ SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 5
 LOGISTIC_C = 1.0
-# Labelled rows that a cross-validated forest learns from, at most (each fold and the refit).
+# Labelled rows that a forest learns from, at most: its trees are held on Spark's driver.
 FOREST_CV_ROWS = 2500
 FOREST_TREES_CV = 300
 FOREST_TREES_HOLDOUT = 400

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from attriflow.operators.deliveries import accepted_rows, merge_rows, parse_csv, read_records
 from attriflow.plans import deliveries, modeling
 from attriflow.sources import inputs
-from attriflow.sources.publish import COMPLETE, latest_version, write_version
+from attriflow.plans.publishing import PREDICTIONS_SCHEMA
+from attriflow.sources.publish import COMPLETE, latest_version, read_slices, write_version
 
 LAYOUT = (("EmployeeNumber", "bigint"), ("Age", "int"), ("JobRole", "string"))
 
@@ -110,7 +111,7 @@ def test_scoring_deliveries_updates_only_their_rows(spark, data_root, scratch):
     folder, tables = f"{data_root}/sf0.001", f"{scratch}/tables"
     modeling.train_cv(spark, folder, "LogReg", f"{scratch}/model")
     deliveries.publish_predictions(deliveries.current_predictions(spark, folder), deliveries.metric_store(spark, folder), tables)
-    table = lambda: {(r["model_name"], r["employee_number"]): r for r in spark.read.parquet(f"{tables}/predictions").collect()}
+    table = lambda: {(r["model_name"], r["employee_number"]): r for r in read_slices(spark, tables, "predictions", PREDICTIONS_SCHEMA).collect()}
     before = table()
     scored = {r["employee_number"]: r for r in deliveries.score_deliveries(spark, folder, f"{scratch}/model", tables).collect()}
     after = table()

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from attriflow.operators import evaluate as E
+from attriflow.operators.metrics_store import read_store, records_schema
 from attriflow.plans import modeling
 from attriflow.plans.publishing import PREDICTIONS_SCHEMA, current_predictions, metric_store, publish_predictions
 from attriflow.sources.models import load_bundle
-from attriflow.sources.publish import read_published
+from attriflow.sources.publish import read_slices
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +84,12 @@ def test_cv_training_record_matches_its_scores(spark, folder):
 def test_publishing_a_saved_model_replaces_only_its_own_rows(spark, folder, scratch):
     trained, tables = f"{scratch}/trained", f"{scratch}/tables"
     modeling.train_cv(spark, folder, "LogReg", trained)
+    record = read_store(spark, f"{trained}/metric_store").first()
+    assert abs(record["roc_auc"] - _auc(spark.read.parquet(f"{trained}/oof_scores"))) < 1e-9
     publish_predictions(current_predictions(spark, folder), metric_store(spark, folder), tables)
 
     def published():
-        rows = [read_published(spark, f"{tables}/predictions", PREDICTIONS_SCHEMA).collect(), spark.read.parquet(f"{tables}/metrics").collect()]
+        rows = [read_slices(spark, tables, name, schema).collect() for name, schema in (("predictions", PREDICTIONS_SCHEMA), ("metrics", records_schema()))]
         return [[sorted(map(str, (r for r in part if (r["model_name"] == "LogReg") == own))) for part in rows] for own in (True, False)]
 
     logged, others = published()
@@ -101,6 +104,20 @@ def test_publishing_a_saved_model_replaces_only_its_own_rows(spark, folder, scra
     assert all(r["pred"] == (r["proba"] >= threshold) for r in out)
 
 
+def test_holdout_comparison_matches_its_written_scores(spark, data_root, scratch):
+    metrics = modeling.holdout_model_comparison(spark, f"{data_root}/sf0.001", scratch, trees=10).collect()
+    scores = spark.read.parquet(f"{scratch}/test_scores")
+    assert {r["model_name"] for r in metrics} == {"logreg", "rf", "mlp"}
+    for row in metrics:
+        own = scores.where(F.col("model_name") == row["model_name"])
+        assert abs(row["roc_auc"] - _auc(own, label="label")) < 1e-9
+        right = own.agg(F.avg(((F.col("proba") >= 0.5) == (F.col("label") == 1)).cast("double"))).first()[0]
+        assert abs(row["accuracy"] - right) < 1e-9
+    best = [r for r in metrics if r["is_best"]]
+    assert len(best) == 1 and best[0]["roc_auc"] == max(r["roc_auc"] for r in metrics)
+    assert load_bundle(spark, f"{scratch}/best_bundle").threshold == best[0]["best_threshold"]
+
+
 def test_fold_metrics_summarise_the_fold_rows(spark, data_root):
     rows = modeling.cv_fold_metrics(spark, f"{data_root}/sf0.001").collect()
     folds = [r["roc_auc"] for r in rows if r["statistic"] == "fold"]

@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from attriflow.operators import metrics_store as M
 from attriflow.operators import predictions as R
-from attriflow.sources.publish import read_published, replace_model_rows
-from attriflow.plans.publishing import PREDICTIONS_SCHEMA
+from attriflow.sources.publish import read_slices, write_version
+from attriflow.plans.publishing import PREDICTIONS_SCHEMA, publish_predictions
 
 T = dt.datetime
 
@@ -56,14 +57,25 @@ def _preds(spark, model, run, rows):
                                  "employee_number long, proba double, pred int, run_id string, model_name string")
 
 
+def _published(spark, path):
+    return sorted(tuple(r) for r in read_slices(spark, path, "predictions", PREDICTIONS_SCHEMA).select("model_name", "run_id", "employee_number").collect())
+
+
 def test_publish_replaces_only_that_model(spark, scratch):
-    path = f"{scratch}/predictions"
-    replace_model_rows(_preds(spark, "a", "a1", [(1, 0.2), (2, 0.9)]), path)
-    replace_model_rows(_preds(spark, "b", "b1", [(1, 0.4)]), path)
-    replace_model_rows(_preds(spark, "a", "a2", [(3, 0.7)]), path)
-    replace_model_rows(_preds(spark, "a", "a2", [(3, 0.7)]), path)
-    table = sorted(tuple(r) for r in read_published(spark, path, PREDICTIONS_SCHEMA).select("model_name", "run_id", "employee_number").collect())
-    assert table == [("a", "a2", 3), ("b", "b1", 1)]
+    assert _published(spark, scratch) == []
+    for rows in (("a", "a1", [(1, 0.2), (2, 0.9)]), ("b/ *", "b1", [(1, 0.4)]), ("a", "a2", [(3, 0.7)]), ("a", "a2", [(3, 0.7)])):
+        write_version({"predictions": _preds(spark, *rows)}, scratch, slices="model_name")
+    assert _published(spark, scratch) == [("a", "a2", 3), ("b/ *", "b1", 1)]
+
+
+def test_publishing_that_stops_half_way_changes_nothing(spark, scratch):
+    store = _recs(spark, [("a", "cv", None, None, None, 0.8, None, None, 0.5, T(2026, 1, 1))])
+    publish_predictions(_preds(spark, "a", "a1", [(1, 0.2)]), store, scratch)
+    # The predictions are written already when the metrics fail.
+    with pytest.raises(Exception, match="stopped"):
+        publish_predictions(_preds(spark, "a", "a2", [(1, 0.9)]), store.withColumn("f1", F.raise_error(F.lit("stopped")).cast("double")), scratch)
+    assert _published(spark, scratch) == [("a", "a1", 1)]
+    assert read_slices(spark, scratch, "metrics", store.schema).first()["roc_auc"] == 0.8
 
 
 def test_current_predictions_use_latest_run(spark):
