@@ -107,6 +107,15 @@ def test_a_version_counts_only_when_complete(spark, scratch):
     assert spark.read.text(f"{first}/{COMPLETE}").isEmpty()
 
 
+def test_single_predictions_are_replaced_in_their_slice(spark, scratch):
+    rows = lambda *x: spark.createDataFrame(x, PREDICTIONS_SCHEMA)
+    write_version({"predictions": rows((1, 0.1, 0, "r", "a"), (2, 0.2, 0, "r", "a"), (1, 0.3, 0, "s", "b"))}, scratch, slices="model_name")
+    for _ in range(2):
+        deliveries.update_predictions(rows((2, 0.9, 1, None, "a"), (3, 0.8, 1, None, "a")), scratch, "a")
+        table = read_slices(spark, scratch, "predictions", PREDICTIONS_SCHEMA).orderBy("model_name", "employee_number").collect()
+        assert list(map(tuple, table)) == [(1, 0.1, 0, "r", "a"), (2, 0.9, 1, None, "a"), (3, 0.8, 1, None, "a"), (1, 0.3, 0, "s", "b")]
+
+
 def test_scoring_deliveries_updates_only_their_rows(spark, data_root, scratch):
     folder, tables = f"{data_root}/sf0.001", f"{scratch}/tables"
     modeling.train_cv(spark, folder, "LogReg", f"{scratch}/model")
