@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attriflow.operators import features as V
 from attriflow.operators import models as ML
+from attriflow.operators import newton
 from attriflow.operators.newton import newton_logistic
 from attriflow.sources.models import load_bundle, save_bundle
 
@@ -155,3 +156,34 @@ def test_bundle_round_trip(spark, planted, scratch):
     a = ML.score(fitted.pipeline, planted, ["EmployeeNumber"]).orderBy("EmployeeNumber").collect()
     b = ML.score(loaded.pipeline, planted, ["EmployeeNumber"]).orderBy("EmployeeNumber").collect()
     assert [r["proba"] for r in a] == [r["proba"] for r in b]
+
+
+def test_wide_notes_are_fitted_exactly_in_few_passes(spark):
+    rng = np.random.default_rng(8)
+    n, width = 6000, 2500
+    num = rng.normal(size=(n, 1))
+    # Half the rows share one value, the others have a note that hardly any other row has.
+    cat = np.where(rng.random(n) < 0.5, 0, rng.integers(0, width, n))
+    y = (rng.random(n) < 1 / (1 + np.exp(-num[:, 0] - (cat == 0)))).astype(float)
+    rows = [(num[i].tolist(), [int(cat[i])], float(y[i]), 1.0) for i in range(n)]
+    df = spark.createDataFrame(rows, "num array<double>, cat array<int>, y double, s double")
+    layout = newton.plan_layout(df, "cat", 1, [width])
+    assert layout.width == 3
+    coefs, intercept = newton_logistic(df, "num", "cat", "y", "s", 1, [width], 1.0, max_iter=12)
+    again, same = newton_logistic(df, "num", "cat", "y", "s", 1, [width], 1.0, dense_features=1)
+    assert np.max(np.abs(coefs - again)) < 1e-6 and abs(intercept - same) < 1e-6
+
+
+def test_fold_scores_equal_separate_fits(spark, planted):
+    rare = F.when(F.col("EmployeeNumber") % 50 == 0, F.concat(F.lit("note "), "EmployeeNumber")).when(F.col("EmployeeNumber") % 7 > 0, F.col("c"))
+    folded = planted.withColumns({
+        "fold": (F.col("EmployeeNumber") % 3).cast("int"), "k": F.lit(2.5), "c": rare, "a": F.when(F.col("EmployeeNumber") % 11 > 0, F.col("a")),
+    })
+    numeric, categorical = ["a", "b", "k"], ["c"]
+    got = ML.logistic_fold_scores(folded, "attrition_label", "EmployeeNumber", "fold", 3, numeric, categorical)
+    found = {r["EmployeeNumber"]: r["proba"] for r in got.collect()}
+    assert len(found) == 400
+    for k in range(3):
+        fitted = ML.fit_logistic(folded.where(F.col("fold") != k), "attrition_label", numeric, categorical)
+        for r in ML.score(fitted.pipeline, folded.where(F.col("fold") == k), ["EmployeeNumber"]).collect():
+            assert found[r["EmployeeNumber"]] == pytest.approx(r["proba"], abs=1e-9)
