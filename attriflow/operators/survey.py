@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attriflow.functions import parse_int
+from attriflow.operators.ranking import spread
 
 
 def valid_answer(col: str, low: int = 1, high: int = 5) -> Column:
@@ -18,7 +19,7 @@ def valid_answer(col: str, low: int = 1, high: int = 5) -> Column:
 
 def distinct_submissions(survey: DataFrame, id_col: str = "response_id") -> DataFrame:
     """Repeated deliveries of a submission are identical, so one row per id is kept."""
-    return survey.dropDuplicates([id_col])
+    return spread(survey, survey.count(), id_col).dropDuplicates([id_col])
 
 
 def wave_summary(survey: DataFrame, answers: Sequence[tuple[str, str]], key: str, late_after_hours: int = 24) -> DataFrame:
@@ -66,14 +67,17 @@ def latest_known(moments: DataFrame, submissions: DataFrame, ids: Sequence[str],
     ``at``: ``known_submissions`` with the same ``key``, and ``columns`` of the latest of them
     (by ``submitted_at``, then ``response_id``), null if there is none.
 
-    ``submissions`` holds each submission once. A key with very many submissions is split by
-    the inner join and combined before the shuffle; moments that nothing was known at come
-    in through the union."""
-    known = moments.join(submissions, key).where(F.col("received_at") <= F.col(at)).select(*ids, at, *columns)
-    nothing = moments.select(*ids, at, *[F.lit(None).cast(submissions.schema[c].dataType).alias(c) for c in columns])
+    ``submissions`` holds each submission once. The submissions of a
+    key are combined before the next shuffle; moments that nothing was known at come in
+    through the union. Both sides of the join are dealt by key over as many tasks as their
+    rows need, since a task sorts every pair of its moments and submissions."""
+    rows = moments.count() + submissions.count()
+    known = spread(moments, rows, key).join(spread(submissions, rows, key), key).where(F.col("received_at") <= F.col(at)).select(*ids, at, *columns)
     latest = F.max_by(F.struct(*columns), F.struct("submitted_at", "response_id"))
-    found = known.unionByName(nothing).groupBy(*ids).agg(
-        F.max(at).alias(at), F.count("response_id").alias("known_submissions"), latest.alias("_latest")
+    found = known.groupBy(*ids).agg(F.max(at).alias(at), F.count("response_id").alias("known_submissions"), latest.alias("_latest"))
+    nothing = moments.select(*ids, at, F.lit(0).cast("bigint").alias("known_submissions"), F.lit(None).cast(found.schema["_latest"].dataType).alias("_latest"))
+    found = spread(found.unionByName(nothing), rows, *ids).groupBy(*ids).agg(
+        F.max(at).alias(at), F.max("known_submissions").alias("known_submissions"), F.first("_latest", ignorenulls=True).alias("_latest")
     )
     return found.select(*ids, at, "known_submissions", "_latest.*")
 

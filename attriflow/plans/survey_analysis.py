@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attriflow import preset as P
 from attriflow.operators import survey as S
+from attriflow.operators.ranking import spread
 from attriflow.plans.feature_table import FEATURE_TABLE_SQL, clean_survey
 from attriflow.sources import inputs
 
@@ -34,7 +35,7 @@ def answers_known_at_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scoring run could know: every scored employee's latest survey answers among
     the submissions received before the score was made. Later arrivals never change it."""
     scores = inputs.read_scores(spark, data_dir).select("run_id", "employee_number", "scored_at")
-    scores = scores.dropDuplicates(["run_id", "employee_number"])
+    scores = spread(scores, scores.count(), "employee_number").dropDuplicates(["run_id", "employee_number"])
     submissions = S.distinct_submissions(clean_survey(inputs.read_survey(spark, data_dir)))
     submissions = submissions.withColumnRenamed(P.KEY, "employee_number")
     columns = ["response_id", "wave", "submitted_at", *P.SURVEY_COLUMNS]
