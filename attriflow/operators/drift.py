@@ -20,12 +20,14 @@ def compare_periods(binned: DataFrame, bins: int, order: str = "period", limit:
     which, then by text, the periods of a name follow each other. Half a row is added to each
     bin, so that empty ones have a share. Returns the rows of both periods, ``psi`` and
     whether it is above ``limit``; a name's first period has no row."""
+    # The smallest of equal texts would need all rows sorted.
+    first = [] if order == "period" else [F.min(order).alias("_order")]
     counts = binned.groupBy("source", "name", "period").agg(
-        F.min(order).alias("_order"), F.count("*").alias("n"), F.array(*[F.count_if(F.col("bin") == i) for i in range(bins)]).alias("counts")
+        *first, F.count("*").alias("n"), F.array(*[F.count_if(F.col("bin") == i) for i in range(bins)]).alias("counts")
     )
     shares = F.transform("counts", lambda x: (x + 0.5) / (F.col("n") + 0.5 * bins))
     # One row per period is left here.
-    before = Window.partitionBy("source", "name").orderBy("_order", "period")
+    before = Window.partitionBy("source", "name").orderBy(*["_order" for _ in first], "period")
     rows = counts.withColumn("shares", shares).select(
         "source", "name", "period", "n", "shares", *[F.lag(c).over(before).alias(f"previous_{c}") for c in ("period", "n", "shares")]
     )

@@ -11,6 +11,7 @@ from attriflow import preset as P
 from attriflow.operators import prep
 from attriflow.operators.calibrate import apply_fit, monotone_fit
 from attriflow.operators.drift import compare_periods
+from attriflow.operators.ranking import spread
 from attriflow.operators.survey import distinct_submissions, valid_answer
 from attriflow.plans.feature_table import build_features, feature_table
 from attriflow.plans.modeling import fold_scores, pooled_summary
@@ -44,7 +45,7 @@ def drift_report(spark: SparkSession, data_dir: str, score_bins: int = 10) -> Da
     answers = survey.select(F.lit("answer").alias("source"), F.col("wave").alias("period"), F.inline(F.array(*answers)))
 
     log = inputs.read_scores(spark, data_dir)
-    scores = log.groupBy("run_id", "employee_number").agg(*[F.min(c).alias(c) for c in ("model_name", "proba", "scored_at")])
+    scores = spread(log, log.count(), "employee_number").groupBy("run_id", "employee_number").agg(*[F.min(c).alias(c) for c in ("model_name", "proba", "scored_at")])
     place = F.greatest(F.least(F.floor(F.col("proba") * score_bins), F.lit(score_bins - 1)), F.lit(0))
     scores = scores.select(F.lit("score").alias("source"), F.col("model_name").alias("name"), F.col("run_id").alias("period"), place.alias("bin"), "scored_at")
     return compare_periods(answers, 6).unionByName(compare_periods(scores, score_bins, order="scored_at"))
