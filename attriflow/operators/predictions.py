@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attriflow.functions import band
-from attriflow.operators.ranking import dense_rank_rows
+from attriflow.operators.ranking import dense_rank_rows, spread
 
 
 def run_catalog(scores: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def apply_threshold(scored: DataFrame, thresholds: DataFrame, default: float) ->
     """Add ``threshold`` (the model's, or ``default``) and ``pred`` = proba >= threshold.
 
     MLlib's own prediction column predicts 0 on a tie, so it is not used."""
-    joined = scored.join(thresholds, "model_name", "left")
+    # There is one threshold a model; without the hint a model's rows may all go to one task.
+    joined = scored.join(F.broadcast(thresholds), "model_name", "left")
     thr = F.coalesce(F.col("threshold"), F.lit(float(default)))
     return joined.withColumn("threshold", thr).withColumn("pred", (F.col("proba") >= thr).cast("int"))
 
@@ -82,7 +83,8 @@ def current_predictions(scores: DataFrame, thresholds: DataFrame, default: float
     """``(employee_number, proba, pred, model_name, run_id, threshold)`` of each model's
     current run, one row per employee (repeated copies once)."""
     rows = scores.join(latest_runs(scores), ["model_name", "run_id"], "left_semi")
-    rows = rows.select("model_name", "run_id", "employee_number", "proba").dropDuplicates(["model_name", "employee_number"])
+    rows = spread(rows.select("model_name", "run_id", "employee_number", "proba"), scores.count(), "employee_number")
+    rows = rows.dropDuplicates(["model_name", "employee_number"])
     return apply_threshold(rows, thresholds, default)
 
 
