@@ -231,3 +231,12 @@ def test_binned_auc_reports_its_error_bound(spark):
     approx = E.binned_roc_auc(df, by=["run"]).first()
     exact = E.roc_auc(E.threshold_table(df, by=["run"]), ["run"]).first()["roc_auc"]
     assert approx["roc_auc_approx"] == 0.5 and abs(exact - 0.5) <= approx["max_error"] + 1e-12
+
+
+def test_dedup_deals_out_only_the_last_row_of_a_hot_key(spark):
+    # Many rows without a key: each partition passes on one of them.
+    rows = spark.range(0, 4000, 1, 4).select(F.when(F.col("id") % 100 == 0, F.col("id")).alias("k"), F.col("id").alias("o"), F.col("id").cast("string").alias("v"))
+    out = prep.dedup_by_key(rows, "k", order_by=["o"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial") and "SortAggregate" not in plan
+    assert out.count() == 41 and out.where("k is null").first()["v"] == "3999"
