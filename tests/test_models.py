@@ -187,3 +187,24 @@ def test_fold_scores_equal_separate_fits(spark, planted):
         fitted = ML.fit_logistic(folded.where(F.col("fold") != k), "attrition_label", numeric, categorical)
         for r in ML.score(fitted.pipeline, folded.where(F.col("fold") == k), ["EmployeeNumber"]).collect():
             assert found[r["EmployeeNumber"]] == pytest.approx(r["proba"], abs=1e-9)
+
+
+def test_search_close_to_the_minimum_only_adds_up_gradients(spark, planted):
+    rows = planted.select(
+        F.array(F.when(F.col("EmployeeNumber") % 9 > 0, F.col("a")), "b").alias("num"),
+        F.array(F.ascii("c") - F.ascii(F.lit("u"))).alias("cat"), F.col("attrition_label").alias("y"),
+    )
+    layout = newton.plan_layout(rows, "cat", 2, [3])
+    fit = newton.Fit(np.array([0.5, 0.0]), np.array([2.0, 1.0]), np.ones(2))
+    with newton.pack(rows, layout, "num", "cat", "y", F.lit(1.0)) as packed:
+        (found,) = newton.minimise(packed, layout, [fit], 1.0)
+        # Three passes are enough from a start close by; from afar they are not.
+        (again,) = newton.minimise(packed, layout, [fit], 1.0, max_iter=3, start=found + 1e-4)
+        with pytest.raises(RuntimeError, match="did not converge"):
+            newton.minimise(packed, layout, [fit], 1.0, max_iter=3)
+        arrays = next(newton._packs(packed.toArrow().to_batches()))
+    assert np.max(np.abs(found - again)) < 1e-8
+    seen = newton._Rows(arrays, layout, fit)
+    whole, slope = (newton._share(seen, found, 1.0, bends) for bends in (True, False))
+    assert len(slope) == 1 + layout.width and np.array_equal(slope, whole[: len(slope)])
+    assert np.allclose(seen.filled() @ seen.y, seen.filled_sums(seen.y))
