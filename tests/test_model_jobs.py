@@ -65,7 +65,9 @@ def test_forest_importances(spark, folder):
 
 
 def test_save_reload_scores_identically(spark, folder):
-    rows = modeling.save_reload_model(spark, folder).collect()
+    scores = modeling.save_reload_model(spark, folder)
+    assert "Join" not in scores._jdf.queryExecution().toString()
+    rows = scores.collect()
     assert rows and all(r["proba_saved"] == r["proba_loaded"] for r in rows)
     assert len({r["threshold_loaded"] for r in rows}) == 1
 
