@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from attriflow import preset as P
 from attriflow.operators import deliveries as D
 from attriflow.operators import models as ML
+from attriflow.operators import prep
 from attriflow.plans.feature_table import build_features
 from attriflow.plans.modeling import train_cv
 from attriflow.plans.publishing import PREDICTIONS_SCHEMA, current_predictions, metric_store, publish_predictions
@@ -24,9 +25,9 @@ HR_COLUMNS = [name for name, _ in inputs.HR_LAYOUT]
 def _export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HR export as the first state of the master table: the last row of each employee."""
     hr = inputs.read_hr(spark, data_dir, file_order=True).where(F.col(P.KEY).isNotNull())
-    last = F.max_by(F.struct(*[c for c in HR_COLUMNS if c != P.KEY]), FILE_ORDER).alias("last")
     nowhere = {"delivered_at": "timestamp", "file_id": "bigint", "position": "int"}
-    return hr.groupBy(P.KEY).agg(last).select(P.KEY, "last.*", *[F.lit(None).cast(kind).alias(name) for name, kind in nowhere.items()])
+    last = prep.dedup_by_key(hr, P.KEY, order_by=[FILE_ORDER])
+    return last.select(*HR_COLUMNS, *[F.lit(None).cast(kind).alias(name) for name, kind in nowhere.items()])
 
 
 @removes_stages

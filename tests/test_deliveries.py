@@ -131,3 +131,12 @@ def test_scoring_deliveries_updates_only_their_rows(spark, data_root, scratch):
         assert after["LogReg", number]["proba"] == row["proba"] and row["previous_proba"] == (old and old["proba"])
     deliveries.score_deliveries(spark, folder, f"{scratch}/model", tables)
     assert table() == after
+
+
+def test_first_master_table_keeps_whole_last_rows(spark, scratch):
+    kinds = ", ".join(f"{name} {kind}" for name, kind in inputs.HR_LAYOUT)
+    rows = [tuple({"EmployeeNumber": key, "Age": age}.get(name) for name, _ in inputs.HR_LAYOUT) for key, age in ((1, 30), (2, 40), (1, None), (None, 50))]
+    spark.createDataFrame(rows, kinds).coalesce(1).write.parquet(f"{scratch}/hr_records.parquet")
+    first = deliveries._export_rows(spark, scratch)
+    assert "SortAggregate" not in first._jdf.queryExecution().toString()
+    assert {(r["EmployeeNumber"], r["Age"]) for r in first.collect()} == {(1, None), (2, 40)}
