@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from attriflow.functions import band, flag_equals, parse_int
 from attriflow.operators import evaluate as E
 from attriflow.operators import prep, profile, quality
-from attriflow.operators.ranking import exact_quantiles, running_totals
+from attriflow.operators.ranking import dense_rank_rows, exact_quantiles, running_totals
 
 
 def test_parse_int_reads_plain_numbers_only(spark):
@@ -240,3 +240,14 @@ def test_dedup_deals_out_only_the_last_row_of_a_hot_key(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Final") < plan.index("Exchange") < plan.index("Partial") and "SortAggregate" not in plan
     assert out.count() == 41 and out.where("k is null").first()["v"] == "3999"
+
+
+def test_rows_are_numbered_without_moving_them_again(spark):
+    rows = [(k % 3 or None, (k * 7919) % 1000, "x") for k in range(1000)]
+    df = spark.createDataFrame(rows, "g int, v int, other string")
+    ranked = dense_rank_rows(df, order=[F.col("v").desc()], by=["g"])
+    assert "Exchange hashpartitioning" not in ranked._jdf.queryExecution().executedPlan().toString()
+    got = {(r["g"], r["v"]): r["rank"] for r in ranked.collect()}
+    for g in (None, 1, 2):
+        values = sorted((v for h, v, _ in rows if h == g), reverse=True)
+        assert [got[g, v] for v in values] == list(range(1, len(values) + 1))
