@@ -208,3 +208,14 @@ def test_search_close_to_the_minimum_only_adds_up_gradients(spark, planted):
     whole, slope = (newton._share(seen, found, 1.0, bends) for bends in (True, False))
     assert len(slope) == 1 + layout.width and np.array_equal(slope, whole[: len(slope)])
     assert np.allclose(seen.filled() @ seen.y, seen.filled_sums(seen.y))
+
+
+def test_fold_scores_come_with_the_model_of_all_rows(spark, planted):
+    note = F.when(F.col("EmployeeNumber") % 40 == 0, F.concat(F.lit("note "), "EmployeeNumber")).otherwise(F.col("c"))
+    folded = planted.withColumns({"fold": (F.col("EmployeeNumber") % 3).cast("int"), "c": note, "a": F.when(F.col("EmployeeNumber") % 11 > 0, F.col("a"))})
+    _, got = ML.cross_validate_logistic(folded, "attrition_label", "EmployeeNumber", "fold", 3, ["a", "b"], ["c"])
+    alone = ML.fit_logistic(folded, "attrition_label", ["a", "b"], ["c"])
+    assert got.preprocessor.feature_names() == alone.preprocessor.feature_names()
+    assert np.max(np.abs(got.classifier.coefficients.toArray() - alone.classifier.coefficients.toArray())) < 1e-7
+    scored = [{r[0]: r[1] for r in ML.score(m.pipeline, folded, ["EmployeeNumber"]).collect()} for m in (got, alone)]
+    assert scored[0] == pytest.approx(scored[1], abs=1e-7)
