@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from attriflow.operators import features as V
 from attriflow.operators import models as ML
-from attriflow.operators import newton
+from attriflow.operators import network, newton
 from attriflow.operators.newton import newton_logistic
 from attriflow.sources.models import load_bundle, save_bundle
 
@@ -219,3 +221,25 @@ def test_fold_scores_come_with_the_model_of_all_rows(spark, planted):
     assert np.max(np.abs(got.classifier.coefficients.toArray() - alone.classifier.coefficients.toArray())) < 1e-7
     scored = [{r[0]: r[1] for r in ML.score(m.pipeline, folded, ["EmployeeNumber"]).collect()} for m in (got, alone)]
     assert scored[0] == pytest.approx(scored[1], abs=1e-7)
+
+
+def test_perceptron_rows_stay_short_with_many_categories(spark, planted):
+    note = F.when(F.col("EmployeeNumber") % 2 == 0, F.concat(F.lit("note "), "EmployeeNumber")).otherwise(F.col("c"))
+    rows = planted.withColumn("c", note)
+    fitted = ML.fit_mlp(rows, "attrition_label", "EmployeeNumber", ["a", "b"], ["c"], hidden=(8, 4), max_epochs=3)
+    *_, products, model = fitted.pipeline.stages
+    assert products.pc.numRows == len(fitted.preprocessor.feature_names()) > 200
+    assert model.getLayers() == [8, 8, 4, 2]
+    inputs = fitted.preprocessor.pipeline.transform(rows).select("features").head(5)
+    assert all(isinstance(r["features"], SparseVector) for r in inputs)
+
+
+def test_trained_perceptron_scores_like_its_mllib_model(spark, planted):
+    pre = V.fit_preprocessor(planted, ["a", "b"], ["c"])
+    weights = network.first_weights(5, 3, (8, 4), 7) + 0.1
+    pipeline = PipelineModel(list(pre.pipeline.stages) + ML._network_stages(spark, weights, 5, (8, 4)))
+    rows = ML.score(pipeline, pre.pipeline.transform(planted).select("a", "b", "c", F.col("features").alias("x")), ["x"]).collect()
+    x = np.vstack([r["x"].toArray() for r in rows])
+    codes = np.argmax(x[:, 2:], axis=1)[:, None] + 2
+    expected = network._forward(weights, 5, (8, 4), x[:, :2], codes)[2]
+    assert np.allclose(expected, [r["proba"] for r in rows], atol=1e-12)
