@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attriflow import preset as P
+from attriflow.functions import parse_int
+from attriflow.operators import features as V
+from attriflow.operators import models as ML
 from attriflow.operators import prep
 from attriflow.operators.calibrate import apply_fit, monotone_fit
 from attriflow.operators.drift import compare_periods
+from attriflow.operators.evaluate import threshold_table
 from attriflow.operators.ranking import spread
 from attriflow.operators.survey import distinct_submissions, valid_answer
 from attriflow.plans.feature_table import build_features, feature_table
-from attriflow.plans.modeling import fold_scores, pooled_summary
-from attriflow.plans.run_evaluation import distinct_scores, known_outcomes
+from attriflow.plans.modeling import feature_lists
+from attriflow.plans.run_evaluation import distinct_scores, known_outcomes, summarize_scores
 from attriflow.session import materialize, new_workspace, removes_stages
 from attriflow.sources import inputs
-from attriflow.sources.files import FILE_ORDER, write_parquet
+from attriflow.sources.files import write_parquet
+
+# Each wave adds columns to the rows and models to every pass over them.
+WAVES_AT_ONCE = 8
 
 
 @removes_stages
@@ -57,28 +65,47 @@ def survey_wave_backtest(spark: SparkSession, data_dir: str, outputs: str | None
     answered by then. Writes the out-of-fold scores of every wave as ``oof_scores`` under
     ``outputs``.
 
-    Folds depend on employees and labels only, so they are the same for every wave. HR
-    records and survey are reduced once, to the last record of each employee and their last
-    answers in each wave."""
+    HR records and survey are reduced once, to the last record of each employee and their last
+    answers as of each wave. Folds depend on employees and labels only, so they are dealt out once,
+    and the models of :data:`WAVES_AT_ONCE` waves are fitted in the same passes."""
     outputs = outputs or new_workspace(spark, "survey_wave_backtest")
-    hr = materialize(prep.dedup_by_key(inputs.read_hr(spark, data_dir, file_order=True), P.KEY, order_by=[FILE_ORDER]).drop(FILE_ORDER), "hr")
     survey = inputs.read_survey(spark, data_dir)
     waves = sorted(row["wave"] for row in survey.select("wave").distinct().collect())
-    answers = [c for c in survey.columns if c not in (P.KEY, "wave")]
-    last = F.max_by(F.struct(*answers), F.struct("submitted_at", "response_id")).alias("last")
-    answered = materialize(survey.where(F.col(P.KEY).isNotNull()).groupBy(P.KEY, "wave").agg(last).select(P.KEY, "wave", "last.*"), "answers")
-
-    rows = []
-    for wave in waves:
-        features = build_features(hr, answered.where(F.col("wave") <= wave)).where(F.col(P.LABEL).isNotNull())
-        features = materialize(features, "features")
-        scores = fold_scores(features, "LogReg").select(F.lit(wave).alias("wave"), P.KEY, "fold", P.LABEL, "proba")
-        write_parquet(scores, f"{outputs}/oof_scores/{wave}")
-        known = features.agg(F.count("*").alias("employees"), F.count_if(F.coalesce(*P.SURVEY_COLUMNS).isNotNull()).alias("answered"))
-        metrics = pooled_summary(spark.read.parquet(f"{outputs}/oof_scores/{wave}"))
-        rows.append(materialize(known.crossJoin(metrics).select(F.lit(wave).alias("wave"), "*"), "metrics"))
-    if not rows:
+    if not waves:
         return spark.createDataFrame([], "wave string, employees bigint, answered bigint, roc_auc double, pr_auc double, f1_opt double, thr_opt double, gain double")
+    records = build_features(inputs.read_hr(spark, data_dir, file_order=True), survey.limit(0)).drop(*P.SURVEY_COLUMNS)
+    records = materialize(records.where(F.col(P.LABEL).isNotNull()), "records")
+    folded = V.stratified_folds(records, P.LABEL, P.KEY, P.FOLDS, P.SEED)
+    known, scores = [], []
+    for first in range(0, len(waves), WAVES_AT_ONCE):
+        some = waves[first : first + WAVES_AT_ONCE]
+        features = materialize(prep.enrich(folded, answers_by_wave(survey, some), P.KEY), "features")
+        answered = [F.struct(F.lit(wave).alias("wave"), F.count("*").alias("employees"), F.count_if(F.coalesce(*_answers_of(i)).isNotNull()).alias("answered"))
+                    for i, wave in enumerate(some)]
+        known.append(features.agg(F.array(*answered).alias("waves")).select(F.inline("waves")))
+        numeric, categorical = feature_lists(features.drop(*[c for i in range(len(some)) for c in _answers_of(i)]))
+        columns = [[*numeric, *_answers_of(i)] for i in range(len(some))]
+        found = ML.logistic_fold_scores_by_inputs(features, P.LABEL, P.KEY, "fold", P.FOLDS, columns, categorical, C=P.LOGISTIC_C)
+        for wave, of_wave in zip(some, found):
+            write_parquet(of_wave.select(F.lit(wave).alias("wave"), P.KEY, "fold", P.LABEL, "proba"), f"{outputs}/oof_scores/{wave}")
+            scores.append(spark.read.parquet(f"{outputs}/oof_scores/{wave}"))
+    scored = reduce(DataFrame.unionByName, scores).withColumnRenamed(P.LABEL, "label")
+    metrics = summarize_scores(threshold_table(scored, by=["wave"]), ["wave"])
     # One row per wave.
     gain = F.col("roc_auc") - F.lag("roc_auc").over(Window.partitionBy(F.lit(0)).orderBy("wave"))
-    return reduce(DataFrame.unionByName, rows).select("wave", "employees", "answered", "roc_auc", "pr_auc", "f1_opt", "thr_opt", gain.alias("gain"))
+    return reduce(DataFrame.unionByName, known).join(metrics, "wave").select("wave", "employees", "answered", "roc_auc", "pr_auc", "f1_opt", "thr_opt", gain.alias("gain"))
+
+
+def _answers_of(i: int) -> list[str]:
+    return [f"{c}_{i}" for c in P.SURVEY_COLUMNS]
+
+
+def answers_by_wave(survey: DataFrame, waves: Sequence[str]) -> DataFrame:
+    """One row per employee with their latest answers as of each of ``waves``: for the wave at
+    place ``i``, the columns ``survey_<answer>_<i>``."""
+    submitted = F.struct("submitted_at", "response_id")
+    answers = F.struct(*P.SURVEY_ANSWERS)
+    latest = [F.max_by(answers, F.when(F.col("wave") <= wave, submitted)).alias(f"_{i}") for i, wave in enumerate(waves)]
+    latest = survey.where(F.col(P.KEY).isNotNull()).groupBy(P.KEY).agg(*latest)
+    # Only the answers that are kept need parsing.
+    return latest.select(P.KEY, *[parse_int(f"_{i}.{c}").alias(name) for i in range(len(waves)) for c, name in zip(P.SURVEY_ANSWERS, _answers_of(i))])

@@ -94,3 +94,28 @@ def test_backtest_ends_with_the_model_of_today(spark, data_root, scratch):
     assert [x["answered"] for x in rows] == sorted(x["answered"] for x in rows) and rows[0]["gain"] is None
     folds = [{(x["EmployeeNumber"], x["fold"]) for x in spark.read.parquet(f"{scratch}/oof_scores/{x['wave']}").collect()} for x in rows]
     assert all(x == folds[0] for x in folds) and len(folds[0]) == rows[0]["employees"]
+
+
+def test_backtest_of_more_waves_takes_hardly_more_spark_jobs(spark, data_root, scratch):
+    survey = spark.read.parquet(f"{data_root}/sf0.001/climate_survey.parquet")
+    first = survey.agg({"wave": "min"}).first()[0]
+    jobs, rows = [], []
+    for name, part in (("all", survey), ("first", survey.where(survey.wave == first))):
+        part.write.parquet(f"{scratch}/{name}/climate_survey.parquet")
+        spark.read.parquet(f"{data_root}/sf0.001/hr_records.parquet").coalesce(1).write.parquet(f"{scratch}/{name}/hr_records.parquet")
+        spark.sparkContext.setJobGroup(f"{scratch}/{name}", "backtest")
+        try:
+            rows.append(monitoring.survey_wave_backtest(spark, f"{scratch}/{name}", f"{scratch}/{name}/scores").orderBy("wave").collect())
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}/{name}")))
+    assert len(rows[0]) == 4 and len(rows[1]) == 1 and 20 < jobs[0] < 1.5 * jobs[1]
+    assert all(math.isclose(rows[0][0][c], rows[1][0][c], rel_tol=1e-9) for c in ("employees", "answered", "roc_auc", "pr_auc", "f1_opt", "thr_opt"))
+
+
+def test_waves_fitted_in_groups_give_the_same_backtest(spark, data_root, scratch, monkeypatch):
+    together = monitoring.survey_wave_backtest(spark, f"{data_root}/sf0.001", f"{scratch}/together").orderBy("wave").collect()
+    monkeypatch.setattr(monitoring, "WAVES_AT_ONCE", 3)
+    grouped = monitoring.survey_wave_backtest(spark, f"{data_root}/sf0.001", f"{scratch}/grouped").orderBy("wave").collect()
+    assert [(x["wave"], x["employees"], x["answered"]) for x in grouped] == [(x["wave"], x["employees"], x["answered"]) for x in together]
+    assert all(math.isclose(a["roc_auc"], b["roc_auc"], rel_tol=1e-9) for a, b in zip(grouped, together))
