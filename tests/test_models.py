@@ -126,6 +126,19 @@ def test_logistic_fit_that_does_not_settle_is_an_error(spark):
         newton_logistic(df, "num", "cat", "y", "s", 1, [], 1.0, max_iter=1)
 
 
+def test_forest_scores_in_batches_are_those_of_mllib(spark, planted):
+    fitted = ML.fit_forest(planted, "attrition_label", ["a", "b"], ["c"], trees=12, seed=42)
+    unseen = planted.withColumns({"a": F.when(F.rand(3) < 0.8, F.col("a") * 1.1), "c": F.when(F.rand(4) < 0.8, F.col("c"))})
+    rows = unseen.unionByName(planted).unionByName(planted.limit(1).withColumn("c", F.lit("new")))
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).localCheckpoint()
+    expected = {r["row"]: r["probability"][1] for r in fitted.pipeline.transform(rows).select("row", "probability").collect()}
+    found = ML.score(fitted.pipeline, rows, ["row"])
+    assert {r["row"]: r["proba"] for r in found.collect()} == pytest.approx(expected, abs=1e-12)
+    assert len(set(expected.values())) > 10
+    # Batches reach Python; MLlib's own scoring takes single rows.
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forest_importances_are_a_distribution(spark, planted):
     with_const = planted.withColumn("k", F.lit(3.0))
     fitted = ML.fit_forest(with_const, "attrition_label", ["a", "b", "k"], ["c"], trees=10, seed=42, max_depth=5)
